@@ -13,24 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.joins import null_safe_join
+
 from ledgerlake.functions.columns import TOTAL, code_key, nz
 from ledgerlake.operators.ledger import prepared_lines
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    cond = [left[k].eqNullSafe(right[k]) for k in keys]
-    out = left.join(right, cond, how)
-    for k in keys:
-        out = out.drop(right[k])
-    return out
-
-
 def duplicate_postings(ledger: DataFrame) -> DataFrame:
     """Lines sharing (entity, date, code, amount, narration) with another line."""
     lines = prepared_lines(ledger)
     keys = ["entity_id", "date", "code", "amount", "narration"]
     groups = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    return _null_safe_join(lines, groups, keys).select(
+    return null_safe_join(lines, groups, keys).select(
         "row_id", "entity_id", "txn_no", "date", "code", "amount", "narration", "copies"
     )
 
