@@ -53,10 +53,8 @@ def append_ledger(spark: SparkSession, base: str) -> DataFrame:
         F.col("dr").cast(MONEY).alias("debit"), F.col("cr").cast(MONEY).alias("credit"), "narration", "dup_class")
     path = u.job.out("appended_ledger")
     write_partitioned(appended, path, ["file_id"])
-    try:
-        result = spark.read.parquet(path).join(order, "file_id", "left_semi").select(*APPEND_COLUMNS)
-    except Exception:
-        result = appended.limit(0)
+    result = spark.read.schema(appended.schema).parquet(path).join(order, "file_id", "left_semi").select(
+        *APPEND_COLUMNS)
     # Trial balances of the touched entities over ledger + appended rows.
     touched = result.select("entity_id").distinct()
     added = result.select("entity_id", F.col("code").alias("account_code"), "date", "debit", "credit")

@@ -22,14 +22,14 @@ BANK_FIELDS = ["date", "narration", "voucher_no", "debit", "credit", "bank_debit
 class UploadInputs:
     """Per-file detection results and landed rows of one dataset's uploads."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, files: DataFrame | None = None, stage_name: str = "upload_stage"):
         self.job = Job(spark, base)
         self.t = self.job.t
-        self.files = self.t.upload_files
+        self.files = self.t.upload_files if files is None else files
         # Parse each file once: per-file header results and the exploded data
         # lines are written to a staging table, which cuts the lineage of the
         # text-parsing expressions before the many checks that read them.
-        stage = self.job.out("upload_stage")
+        stage = self.job.out(stage_name)
         full = up.file_headers(self.files).persist()
         full.drop("lines").write.mode("overwrite").parquet(f"{stage}/files")
         up.data_lines(full).write.mode("overwrite").parquet(f"{stage}/lines")
