@@ -21,6 +21,9 @@ _NUMBER_RE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _DOT_ZERO_RE = r"^-*\d[\d-]*\.0$"
 # Optional time of day after a date ("2024-01-05 10:30", "...T10:30:00").
 _TIME_TAIL_RE = r"[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?\s*([AaPp][Mm])?$"
+# Characters stripped from amount text, and "(x)" for negative amounts.
+_STRIP_RE = r"[,$€£\s]"
+_PAREN_RE = r"^\((.*)\)$"
 # Accepted date formats, tried in order (month first when ambiguous).
 DATE_FORMATS = ["yyyy-M-d", "M/d/yyyy", "d/M/yyyy", "d-MMM-yyyy"]
 
@@ -29,6 +32,24 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _name(c) -> str | None:
+    """SQL text of a plain column name, else None.  Helpers given a name
+    build one SQL expression (a single call into the JVM) instead of a tree
+    of Column calls; the result is the same expression."""
+    if isinstance(c, str) and "`" not in c:
+        return f"`{c}`"
+    return None
+
+
+def _lit(text: str) -> str:
+    """SQL string literal of ``text`` (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_list(values) -> str:
+    return ", ".join(_lit(v) for v in values)
+
+
 def is_null_token(c) -> Column:
     """True when text is null, blank or a null token ('nan', 'none', '<na>')."""
     c = _col(c)
@@ -37,6 +58,9 @@ def is_null_token(c) -> Column:
 
 def is_blank(c) -> Column:
     """True when text is null, blank or any null token incl. 'nat' and 'null'."""
+    n = _name(c)
+    if n:
+        return F.expr(f"({n} IS NULL OR lower(trim({n})) IN ({_sql_list(BLANK_TOKENS)}))")
     c = _col(c)
     return c.isNull() | F.lower(F.trim(c)).isin(BLANK_TOKENS)
 
@@ -46,6 +70,13 @@ def normalise_code(c) -> Column:
 
     A null input stays null so callers can tell "no value" from "blank".
     """
+    n = _name(c)
+    if n:
+        return F.expr(
+            f"CASE WHEN {n} IS NULL THEN CAST(NULL AS STRING) "
+            f"WHEN lower(trim({n})) IN ({_sql_list(NULL_TOKENS)}) THEN '' "
+            f"WHEN trim({n}) RLIKE {_lit(_DOT_ZERO_RE)} THEN substring(trim({n}), 1, length(trim({n})) - 2) "
+            f"ELSE trim({n}) END")
     c = _col(c)
     t = F.trim(c)
     return (
@@ -58,6 +89,12 @@ def normalise_code(c) -> Column:
 
 def code_key(c) -> Column:
     """Normalised code with null folded to '' (the 'blank code' group)."""
+    n = _name(c)
+    if n:
+        return F.expr(
+            f"CASE WHEN {n} IS NULL OR lower(trim({n})) IN ({_sql_list(NULL_TOKENS)}) THEN '' "
+            f"WHEN trim({n}) RLIKE {_lit(_DOT_ZERO_RE)} THEN substring(trim({n}), 1, length(trim({n})) - 2) "
+            f"ELSE trim({n}) END")
     return F.coalesce(normalise_code(c), F.lit(""))
 
 
@@ -73,6 +110,10 @@ def is_numeric(c) -> Column:
 
 def is_income_code(c) -> Column:
     """Income-statement accounts are the numeric codes 4000-6999."""
+    name = _name(c)
+    if name:
+        return F.expr(f"coalesce(CASE WHEN {name} RLIKE {_lit(_NUMBER_RE)} THEN "
+                      f"try_cast({name} AS DOUBLE) BETWEEN 4000 AND 6999 END, false)")
     n = code_number(c)
     return F.coalesce((n >= 4000) & (n <= 6999), F.lit(False))
 
@@ -80,8 +121,8 @@ def is_income_code(c) -> Column:
 def amount_text(c) -> Column:
     """Amount text stripped of ',', currency symbols and spaces; '(x)' -> '-x'."""
     c = _col(c)
-    s = F.regexp_replace(c, r"[,$€£\s]", "")
-    return F.regexp_replace(s, r"^\((.*)\)$", "-$1")
+    s = F.regexp_replace(c, _STRIP_RE, "")
+    return F.regexp_replace(s, _PAREN_RE, "-$1")
 
 
 def parse_amount(c) -> Column:
@@ -89,6 +130,12 @@ def parse_amount(c) -> Column:
 
     Blank text and null tokens read as 0.
     """
+    n = _name(c)
+    if n:
+        txt = f"regexp_replace(regexp_replace({n}, {_lit(_STRIP_RE)}, ''), {_lit(_PAREN_RE)}, '-$1')"
+        return F.expr(
+            f"CASE WHEN {n} IS NULL OR lower(trim({n})) IN ({_sql_list(BLANK_TOKENS)}) THEN CAST(0 AS {MONEY}) "
+            f"WHEN {txt} RLIKE {_lit(_NUMBER_RE)} THEN try_cast(bround(try_cast({txt} AS DECIMAL(38,10)), 2) AS {MONEY}) END")
     c = _col(c)
     s = amount_text(c)
     value = F.bround(s.try_cast("decimal(38,10)"), 2).try_cast(MONEY)
@@ -110,6 +157,9 @@ def parse_date(c) -> Column:
 
 def nz(c) -> Column:
     """Money with null as 0."""
+    n = _name(c)
+    if n:
+        return F.expr(f"coalesce({n}, CAST(0 AS {MONEY}))")
     return F.coalesce(_col(c), F.lit(0).cast(MONEY))
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import TOTAL, code_key, nz
+from ledgerlake.sources.session import ship_package
 
 PAIR_SCHEMA = "entity_id long, row_id long, line_id long"
 
@@ -134,6 +135,7 @@ def _pooled(books: DataFrame, stmts: DataFrame) -> DataFrame:
 
 def exact_pairs(books: DataFrame, stmts: DataFrame) -> DataFrame:
     """Pass 1 pairs: entity_id, row_id, line_id, amount, book_date, bank_date."""
+    ship_package(books.sparkSession)
     b = books.where(F.col("amount") != 0)
     s = stmts.where(F.col("amount") != 0)
     pooled = _pooled(b, s)
@@ -158,6 +160,7 @@ def exact_pairs(books: DataFrame, stmts: DataFrame) -> DataFrame:
 def timing_pairs(books: DataFrame, stmts: DataFrame, exact: DataFrame, tolerance_days: int = 5) -> DataFrame:
     """Pass 2 pairs among entries the exact pass left: entity_id, row_id,
     line_id, amount, gap_days."""
+    ship_package(books.sparkSession)
     b = books.join(exact.select("row_id"), "row_id", "left_anti").where(
         F.col("date").isNotNull() & (F.col("amount") != 0))
     s = stmts.join(exact.select("line_id"), "line_id", "left_anti").where(
