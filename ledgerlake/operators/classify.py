@@ -47,42 +47,76 @@ def _pick(rules, idx: Column, position: int, dtype: str) -> Column:
     return F.when(idx.isNotNull(), F.element_at(values, idx))
 
 
+def _sql_text(v) -> str:
+    if v is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _rule_sql(rule, number: str, code: str, account_type: str, name: str) -> str:
+    match_type, value = rule[0], rule[1]
+    if match_type == "code_range":
+        lo, hi = value
+        return f"({number} IS NOT NULL AND {number} BETWEEN {lo} AND {hi})"
+    if match_type == "code_prefix":
+        return f"startswith({code}, {_sql_text(value)})"
+    if match_type == "account_type":
+        return f"lower(trim({account_type})) = {_sql_text(str(value).lower())}"
+    if match_type == "account_name":
+        return f"contains(lower({name}), {_sql_text(str(value).lower())})"
+    raise ValueError(f"unknown match type {match_type!r}")
+
+
+def rule_number_sql(rules, number: str, code: str, account_type: str, name: str) -> str:
+    """SQL CASE giving the 1-based index of the first matching rule."""
+    branches = " ".join(
+        f"WHEN coalesce({_rule_sql(r, number, code, account_type, name)}, false) THEN {i}"
+        for i, r in enumerate(rules, start=1))
+    return f"CASE {branches} END"
+
+
+def _pick_sql(rules, position: int, dtype: str) -> str:
+    values = ", ".join(f"CAST({_sql_text(r[position]) if dtype == 'string' else str(r[position]).lower()} AS {dtype})"
+                       for r in rules)
+    return f"CASE WHEN rule_no IS NULL THEN CAST(NULL AS {dtype}) ELSE element_at(array({values}), rule_no) END"
+
+
 def classify_accounts(chart: DataFrame, rules=CLASSIFICATION_RULES) -> DataFrame:
     """One classified row per (entity_id, code) of the chart of accounts.
 
     Codes are normalised; blank codes (footer rows) are dropped; a code
     listed twice gives one row, contra when any of its rows is typed
-    'Contra-Asset'.
+    'Contra-Asset'.  The rule list compiles to one SQL ``CASE`` (first
+    match wins) evaluated in generated code.
     """
     accounts = (
         chart.select(
             "entity_id",
             code_key("account_code").alias("code"),
-            (F.lower(F.trim("account_type")) == "contra-asset").alias("contra_row"),
+            F.expr("lower(trim(account_type)) = 'contra-asset'").alias("contra_row"),
             F.col("account_name"),
         )
         .where(F.col("code") != "")
         .groupBy("entity_id", "code")
-        .agg(F.coalesce(F.max("contra_row"), F.lit(False)).alias("any_contra"), F.min("account_name").alias("account_name"))
+        .agg(F.expr("coalesce(max(contra_row), false)").alias("any_contra"), F.min("account_name").alias("account_name"))
     )
-    account_type = F.when(F.col("any_contra"), F.lit("Contra-Asset")).otherwise(F.lit(""))
-    idx = rule_match(rules, F.col("code"), account_type, F.col("account_name"))
-    with_idx = accounts.select("entity_id", "code", idx.alias("rule_no"))
-    fs = _pick(rules, F.col("rule_no"), 2, "string")
-    cat = _pick(rules, F.col("rule_no"), 3, "string")
-    sub = _pick(rules, F.col("rule_no"), 4, "string")
-    return with_idx.select(
-        "entity_id",
-        "code",
-        fs.alias("financial_statement"),
-        F.when(fs == "BS", cat).alias("bs_category"),
-        F.when(fs == "BS", sub).alias("bs_sub_category"),
-        F.when(fs == "IS", cat).alias("pl_category"),
-        F.when(fs == "IS", sub).alias("pl_sub_category"),
-        _pick(rules, F.col("rule_no"), 5, "string").alias("grouping_label"),
-        F.coalesce(_pick(rules, F.col("rule_no"), 6, "int"), F.lit(9999)).alias("sort_order"),
-        F.coalesce(_pick(rules, F.col("rule_no"), 7, "boolean"), F.lit(False)).alias("is_contra"),
-        F.col("rule_no").cast("int").alias("rule_no"),
+    number = "(CASE WHEN code RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$' THEN try_cast(code AS DOUBLE) END)"
+    account_type = "(CASE WHEN any_contra THEN 'Contra-Asset' ELSE '' END)"
+    idx = rule_number_sql(rules, number, "code", account_type, "account_name")
+    with_idx = accounts.selectExpr("entity_id", "code", f"CAST({idx} AS INT) AS rule_no")
+    fs = _pick_sql(rules, 2, "string")
+    cat = _pick_sql(rules, 3, "string")
+    sub = _pick_sql(rules, 4, "string")
+    return with_idx.selectExpr(
+        "entity_id", "code", f"{fs} AS financial_statement",
+        f"CASE WHEN {fs} = 'BS' THEN {cat} END AS bs_category",
+        f"CASE WHEN {fs} = 'BS' THEN {sub} END AS bs_sub_category",
+        f"CASE WHEN {fs} = 'IS' THEN {cat} END AS pl_category",
+        f"CASE WHEN {fs} = 'IS' THEN {sub} END AS pl_sub_category",
+        f"{_pick_sql(rules, 5, 'string')} AS grouping_label",
+        f"coalesce({_pick_sql(rules, 6, 'int')}, 9999) AS sort_order",
+        f"coalesce({_pick_sql(rules, 7, 'boolean')}, false) AS is_contra",
+        "rule_no",
     )
 
 
