@@ -75,10 +75,19 @@ def rule_number_sql(rules, number: str, code: str, account_type: str, name: str)
     return f"CASE {branches} END"
 
 
-def _pick_sql(rules, position: int, dtype: str) -> str:
-    values = ", ".join(f"CAST({_sql_text(r[position]) if dtype == 'string' else str(r[position]).lower()} AS {dtype})"
-                       for r in rules)
-    return f"CASE WHEN rule_no IS NULL THEN CAST(NULL AS {dtype}) ELSE element_at(array({values}), rule_no) END"
+RULE_SCHEMA = ("rule_no int, financial_statement string, bs_category string, bs_sub_category string, "
+               "pl_category string, pl_sub_category string, grouping_label string, sort_order int, is_contra boolean")
+
+
+def rules_frame(spark, rules=CLASSIFICATION_RULES) -> DataFrame:
+    """The rule list's outputs as a small table keyed by rule number."""
+    rows = []
+    for i, r in enumerate(rules, start=1):
+        fs, cat, sub = r[2], r[3], r[4]
+        bs = fs == "BS"
+        rows.append((i, fs, cat if bs else None, sub if bs else None, None if bs else cat, None if bs else sub,
+                     r[5], int(r[6]), bool(r[7])))
+    return spark.createDataFrame(rows, RULE_SCHEMA)
 
 
 def classify_accounts(chart: DataFrame, rules=CLASSIFICATION_RULES) -> DataFrame:
@@ -86,8 +95,9 @@ def classify_accounts(chart: DataFrame, rules=CLASSIFICATION_RULES) -> DataFrame
 
     Codes are normalised; blank codes (footer rows) are dropped; a code
     listed twice gives one row, contra when any of its rows is typed
-    'Contra-Asset'.  The rule list compiles to one SQL ``CASE`` (first
-    match wins) evaluated in generated code.
+    'Contra-Asset'.  The rule list compiles to one SQL ``CASE`` giving the
+    first matching rule's number; the rule outputs come from a broadcast
+    join with the rule table (one row per rule, a fixed size).
     """
     accounts = (
         chart.select(
@@ -104,19 +114,11 @@ def classify_accounts(chart: DataFrame, rules=CLASSIFICATION_RULES) -> DataFrame
     account_type = "(CASE WHEN any_contra THEN 'Contra-Asset' ELSE '' END)"
     idx = rule_number_sql(rules, number, "code", account_type, "account_name")
     with_idx = accounts.selectExpr("entity_id", "code", f"CAST({idx} AS INT) AS rule_no")
-    fs = _pick_sql(rules, 2, "string")
-    cat = _pick_sql(rules, 3, "string")
-    sub = _pick_sql(rules, 4, "string")
-    return with_idx.selectExpr(
-        "entity_id", "code", f"{fs} AS financial_statement",
-        f"CASE WHEN {fs} = 'BS' THEN {cat} END AS bs_category",
-        f"CASE WHEN {fs} = 'BS' THEN {sub} END AS bs_sub_category",
-        f"CASE WHEN {fs} = 'IS' THEN {cat} END AS pl_category",
-        f"CASE WHEN {fs} = 'IS' THEN {sub} END AS pl_sub_category",
-        f"{_pick_sql(rules, 5, 'string')} AS grouping_label",
-        f"coalesce({_pick_sql(rules, 6, 'int')}, 9999) AS sort_order",
-        f"coalesce({_pick_sql(rules, 7, 'boolean')}, false) AS is_contra",
-        "rule_no",
+    table = F.broadcast(rules_frame(chart.sparkSession, rules))
+    return with_idx.join(table, "rule_no", "left").selectExpr(
+        "entity_id", "code", "financial_statement", "bs_category", "bs_sub_category", "pl_category",
+        "pl_sub_category", "grouping_label", "coalesce(sort_order, 9999) AS sort_order",
+        "coalesce(is_contra, false) AS is_contra", "rule_no",
     )
 
 

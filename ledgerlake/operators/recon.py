@@ -22,6 +22,7 @@ import bisect
 import heapq
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,35 +100,44 @@ def _greedy_exact(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["entity_id", "row_id", "line_id"])
 
 
+def _greedy_component(books: pd.DataFrame, stmts: pd.DataFrame, tolerance: int, out: list) -> None:
+    """First-fit of one date component: books in (date, row_id) order take the
+    first unpaired statement in (date, line_id) order within tolerance."""
+    books = books.sort_values(["d", "id"])
+    stmts = stmts.sort_values(["d", "id"])
+    s_days = stmts["d"].tolist()
+    s_ids = stmts["id"].tolist()
+    n = len(s_ids)
+    nxt = list(range(n + 1))
+
+    def find(i):
+        root = i
+        while nxt[root] != root:
+            root = nxt[root]
+        while nxt[i] != root:
+            nxt[i], i = root, nxt[i]
+        return root
+
+    for entity, bid, d in zip(books["entity_id"].tolist(), books["id"].tolist(), books["d"].tolist()):
+        j = find(bisect.bisect_left(s_days, d - tolerance))
+        if j < n and s_days[j] <= d + tolerance:
+            out.append((int(entity), int(bid), int(s_ids[j])))
+            nxt[j] = j + 1
+
+
 def _greedy_timing(tolerance: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        books = pdf[pdf["side"] == "b"].sort_values(["d", "id"])
-        stmts = pdf[pdf["side"] == "s"].sort_values(["d", "id"])
-        s_days = stmts["d"].tolist()
-        s_ids = stmts["id"].tolist()
-        n = len(s_ids)
-        nxt = list(range(n + 1))
-
-        def find(i):
-            root = i
-            while nxt[root] != root:
-                root = nxt[root]
-            while nxt[i] != root:
-                nxt[i], i = root, nxt[i]
-            return root
-
-        out = []
-        entity = int(pdf["entity_id"].iloc[0])
-        for bid, d in zip(books["id"].tolist(), books["d"].tolist()):
-            j = find(bisect.bisect_left(s_days, d - tolerance))
-            if j < n and s_days[j] <= d + tolerance:
-                out.append((entity, int(bid), int(s_ids[j])))
-                nxt[j] = j + 1
+        out: list = []
+        for _, comp in pdf.groupby(["entity_id", "amount", "comp"], sort=False):
+            _greedy_component(comp[comp["side"] == "b"], comp[comp["side"] == "s"], tolerance, out)
         return pd.DataFrame(out, columns=["entity_id", "row_id", "line_id"])
 
     return run
 
 
+TIMING_BUCKETS = 64
+
+
 def _pooled(books: DataFrame, stmts: DataFrame) -> DataFrame:
     return books.select("entity_id", "amount", "date", F.lit("b").alias("side"), F.col("row_id").alias("id")).unionByName(
         stmts.select("entity_id", "amount", "date", F.lit("s").alias("side"), F.col("line_id").alias("id")))
@@ -138,7 +148,7 @@ def exact_pairs(books: DataFrame, stmts: DataFrame) -> DataFrame:
     ship_package(books.sparkSession)
     b = books.where(F.col("amount") != 0)
     s = stmts.where(F.col("amount") != 0)
-    pooled = _pooled(b, s)
+    pooled = _pooled(b, s).persist(StorageLevel.MEMORY_AND_DISK)
     dirty = pooled.groupBy("entity_id", "amount").agg(F.bool_or(F.col("date").isNull()).alias("has_null")).where(
         "has_null").select("entity_id", "amount")
     clean_b = b.join(dirty, ["entity_id", "amount"], "left_anti")
@@ -169,12 +179,22 @@ def timing_pairs(books: DataFrame, stmts: DataFrame, exact: DataFrame, tolerance
     w = Window.partitionBy("entity_id", "amount").orderBy("d", "side", "id")
     gap = F.col("d") - F.lag("d").over(w)
     comp = pooled.withColumn("brk", F.when(gap > tolerance_days, 1).otherwise(0)).withColumn(
-        "comp", F.sum("brk").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        "comp", F.sum("brk").over(w.rowsBetween(Window.unboundedPreceding, 0))).persist(StorageLevel.MEMORY_AND_DISK)
     sides = comp.groupBy("entity_id", "amount", "comp").agg(
         F.count(F.when(F.col("side") == "b", 1)).alias("nb"), F.count(F.when(F.col("side") == "s", 1)).alias("ns"))
-    live = comp.join(sides.where("nb > 0 AND ns > 0"), ["entity_id", "amount", "comp"], "left_semi")
-    pairs = live.select("entity_id", "amount", "comp", "side", "id", "d").groupBy(
-        "entity_id", "amount", "comp").applyInPandas(_greedy_timing(tolerance_days), PAIR_SCHEMA)
+    keys = ["entity_id", "amount", "comp"]
+    # A component holding one entry per side pairs directly: being one
+    # component, the two dates are within the tolerance.
+    single = comp.join(sides.where("nb = 1 AND ns = 1"), keys, "left_semi")
+    single_pairs = single.groupBy(*keys).agg(
+        F.max(F.when(F.col("side") == "b", F.col("id"))).alias("row_id"),
+        F.max(F.when(F.col("side") == "s", F.col("id"))).alias("line_id")).select("entity_id", "row_id", "line_id")
+    # Larger components run the greedy in pandas, many components per call.
+    multi = comp.join(sides.where("nb > 0 AND ns > 0 AND (nb > 1 OR ns > 1)"), keys, "left_semi")
+    bucket = F.pmod(F.xxhash64("entity_id", "amount", "comp"), F.lit(TIMING_BUCKETS))
+    multi_pairs = multi.select("entity_id", "amount", "comp", "side", "id", "d", bucket.alias("bucket")).groupBy(
+        "bucket").applyInPandas(_greedy_timing(tolerance_days), PAIR_SCHEMA)
+    pairs = single_pairs.unionByName(multi_pairs)
     return (pairs.join(b.select("row_id", "amount", F.col("date").alias("bd")), "row_id")
             .join(s.select("line_id", F.col("date").alias("sd")), "line_id")
             .select("entity_id", "row_id", "line_id", "amount", F.datediff("sd", "bd").cast("int").alias("gap_days")))

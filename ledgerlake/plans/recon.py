@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,10 @@ class ReconInputs:
         t = self.job.t
         self.t = t
         self.banks = rc.bank_accounts(classify_accounts(t.chart_accounts), t.chart_accounts)
-        self.books = rc.book_entries(t.ledger_lines, self.banks)
-        self.stmts = rc.statement_entries(t.bank_lines)
+        # Both sides are read by several passes; keep them (spilling to disk
+        # when large) instead of re-scanning the ledger for each.
+        self.books = rc.book_entries(t.ledger_lines, self.banks).persist(StorageLevel.MEMORY_AND_DISK)
+        self.stmts = rc.statement_entries(t.bank_lines).persist(StorageLevel.MEMORY_AND_DISK)
         self.tolerance_days = tolerance_days
 
     def exact(self) -> DataFrame:
