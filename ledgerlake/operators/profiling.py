@@ -20,33 +20,48 @@ def _as_text(c: Column, dtype) -> Column:
 def profile(df: DataFrame, table_name: str, approx: bool = False, with_duplicates: bool = True) -> DataFrame:
     """One row per column: rows, nulls, null_pct, distinct values, min, max.
 
-    All columns are profiled in one aggregation; duplicate rows (rows equal in
-    every column to an earlier one) come from one grouping on all columns.
+    Counts, nulls and ranges come from one aggregation.  Exact distinct
+    counts come from one unpivot of (column, value) pairs grouped twice
+    (partial aggregation removes repeats map-side), instead of one distinct
+    aggregate per column.  Duplicate rows come from one grouping on all
+    columns.
     """
     fields = [f for f in df.schema.fields if f.dataType.typeName() not in ("binary", "array", "map", "struct")]
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"n{i}"))
-        aggs.append((F.approx_count_distinct(c, 0.02) if approx else F.countDistinct(c)).alias(f"d{i}"))
-        if not approx:
+        if approx:
+            aggs.append(F.approx_count_distinct(c, 0.02).alias(f"d{i}"))
+        else:
             aggs.append(_as_text(F.min(c), f.dataType).alias(f"lo{i}"))
             aggs.append(_as_text(F.max(c), f.dataType).alias(f"hi{i}"))
     stats = df.agg(*aggs)
     rows = []
     for i, f in enumerate(fields):
-        parts = [F.lit(f.name).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("nulls"),
-                 F.col(f"d{i}").cast("bigint").alias("distinct")]
-        if not approx:
+        parts = [F.lit(f.name).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("nulls")]
+        if approx:
+            parts.append(F.col(f"d{i}").cast("bigint").alias("distinct"))
+        else:
             parts += [F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value")]
         rows.append(F.struct(*parts))
     out = stats.select(F.col("__rows").alias("rows"), F.explode(F.array(*rows)).alias("p")).select(
         F.lit(table_name).alias("table_name"), "p.column_name", "rows", "p.nulls",
         F.when(F.col("rows") > 0, F.col("p.nulls") / F.col("rows") * 100.0).otherwise(F.lit(0.0)).alias("null_pct"),
-        F.col("p.distinct").alias("distinct_values_approx" if approx else "distinct_values"),
-        *([] if approx else ["p.min_value", "p.max_value"]),
+        *(["p.distinct"] if approx else ["p.min_value", "p.max_value"]),
     )
-    if with_duplicates and not approx:
+    if approx:
+        return out.withColumnRenamed("distinct", "distinct_values_approx")
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").cast("string").alias("value"))
+        for f in fields])).alias("x")).select("x.column_name", "x.value").where(F.col("value").isNotNull())
+    distinct = (pairs.groupBy("column_name", "value").agg(F.lit(1).alias("one"))
+                .groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_values")))
+    out = out.join(distinct, "column_name", "left").withColumn(
+        "distinct_values", F.coalesce("distinct_values", F.lit(0).cast("bigint")))
+    out = out.select("table_name", "column_name", "rows", "nulls", "null_pct", "distinct_values", "min_value",
+                     "max_value")
+    if with_duplicates:
         groups = df.groupBy(*[F.col(f"`{f.name}`") for f in df.schema.fields]).count()
         dups = groups.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
         out = out.join(dups.withColumn("table_name", F.lit(table_name)), "table_name")

@@ -59,11 +59,12 @@ def canonical_of(header: Column) -> Column:
 
 def csv_cells(line: Column) -> Column:
     """Array of cell texts of one CSV line (untrimmed, quotes removed)."""
-    raw = F.split(line, _CSV_SPLIT, -1)
-    return F.transform(
-        raw,
+    quoted = F.transform(
+        F.split(line, _CSV_SPLIT, -1),
         lambda c: F.when(c.rlike(_QUOTED), F.replace(F.regexp_extract(c, _QUOTED, 1), F.lit('""'), F.lit('"'))).otherwise(c),
     )
+    # Most lines hold no quote at all: a plain split is enough for them.
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
 
 
 def _recognised(line: Column) -> Column:
