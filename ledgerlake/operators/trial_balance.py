@@ -8,6 +8,8 @@ balances) works on that small frame, never on posting lines.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def _year_buckets(lines: DataFrame, first: int, last: int) -> DataFrame:
     code = code_key("account_code")
     yr = F.year("date")
     return (
-        lines.where(F.col("date").isNotNull() & (code != "") & (yr <= last))
+        lines.where(F.col("date").isNotNull() & (F.col("date") < F.lit(dt.date(last + 1, 1, 1))) & (code != ""))
         .select(
             "entity_id",
             code.alias("code"),
@@ -171,7 +173,7 @@ def month_end_balances(ledger: DataFrame, opening: DataFrame, first_month: str =
     end = F.to_date(F.lit(last_month))
     month = F.trunc("date", "month")
     monthly = (
-        ledger.where(F.col("date").isNotNull() & (code != "") & (month <= end))
+        ledger.where(F.col("date").isNotNull() & (F.col("date") < F.add_months(end, 1)) & (code != ""))
         .select(
             "entity_id",
             code.alias("code"),
