@@ -191,7 +191,9 @@ def month_end_balances(ledger: DataFrame, opening: DataFrame, first_month: str =
     # Per account: balance brought forward into the span and its first month.
     accounts = parts.groupBy("entity_id", "code").agg(
         F.coalesce(F.sum(F.when(F.col("month").isNull(), F.col("net"))), F.lit(0)).alias("brought_forward"),
-        F.coalesce(F.min("month"), start).alias("first_month"),
+        # Brought-forward rows (opening or earlier lines) start the account
+        # at the first month of the span.
+        F.when(F.count(F.when(F.col("month").isNull(), 1)) > 0, start).otherwise(F.min("month")).alias("first_month"),
     )
     spine = accounts.select(
         "entity_id", "code", "brought_forward",
