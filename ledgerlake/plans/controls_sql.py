@@ -44,3 +44,35 @@ SELECT entity_id,
             AS DECIMAL(28,2)) AS reduction
 FROM ledger_lines GROUP BY entity_id
 """
+
+_CODE = """CASE WHEN {c} IS NULL THEN ''
+     WHEN lower(trim({c})) IN ('', 'nan', 'none', '<na>') THEN ''
+     WHEN regexp_matches(trim({c}), '^-*[0-9][0-9-]*\\.0$') THEN left(trim({c}), length(trim({c})) - 2)
+     ELSE trim({c}) END"""
+
+DUPLICATE_POSTINGS_SQL = f"""
+WITH l AS (
+  SELECT row_id, entity_id, txn_no, date, {_CODE.format(c='account_code')} AS code,
+         CAST({_AMOUNT} AS DECIMAL(28,2)) AS amount, narration FROM ledger_lines),
+k AS (SELECT entity_id, date, code, amount, narration, count(*) AS copies FROM l
+      GROUP BY ALL HAVING count(*) > 1)
+SELECT l.row_id, l.entity_id, l.txn_no, l.date, l.code, l.amount, l.narration, k.copies
+FROM l JOIN k ON l.entity_id = k.entity_id AND l.date IS NOT DISTINCT FROM k.date AND l.code = k.code
+  AND l.amount = k.amount AND l.narration IS NOT DISTINCT FROM k.narration
+"""
+
+DUAL_SIDED_SQL = f"""
+SELECT row_id, entity_id, txn_no, {_CODE.format(c='account_code')} AS code, debit, credit
+FROM ledger_lines WHERE coalesce(debit, 0) > 0 AND coalesce(credit, 0) > 0
+"""
+
+ORPHAN_CODES_SQL = f"""
+WITH used AS (
+  SELECT entity_id, {_CODE.format(c='account_code')} AS code, 'ledger' AS origin FROM ledger_lines
+  UNION ALL
+  SELECT entity_id, {_CODE.format(c='account_code')}, 'opening' FROM opening_balances),
+charted AS (SELECT DISTINCT entity_id, {_CODE.format(c='account_code')} AS code FROM chart_accounts)
+SELECT u.entity_id, u.code, u.origin, count(*) AS rows FROM used u
+WHERE u.code <> '' AND NOT EXISTS (SELECT 1 FROM charted c WHERE c.entity_id = u.entity_id AND c.code = u.code)
+GROUP BY ALL
+"""

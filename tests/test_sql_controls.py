@@ -3,7 +3,7 @@ import os
 import duckdb
 import pytest
 
-from ledgerlake.plans import controls
+from ledgerlake.plans import controls, statements
 from ledgerlake.plans import controls_sql as q
 
 CASES = [
@@ -13,6 +13,9 @@ CASES = [
     (controls.ctl_manual_journals, q.MANUAL_JOURNALS_SQL),
     (controls.unbalanced_journals, q.UNBALANCED_VOUCHERS_SQL),
     (controls.recast_impact, q.RECAST_IMPACT_SQL),
+    (controls.ctl_duplicates, q.DUPLICATE_POSTINGS_SQL),
+    (controls.dual_sided, q.DUAL_SIDED_SQL),
+    (statements.orphan_codes, q.ORPHAN_CODES_SQL),
 ]
 
 
@@ -20,7 +23,8 @@ CASES = [
 def test_controls_match_sql(spark, job, sql):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW ledger_lines AS SELECT * FROM read_parquet('{base}/ledger_lines.parquet')")
+    for t in ("ledger_lines", "opening_balances", "chart_accounts"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     want = {tuple(r) for r in con.execute(sql).fetchall()}
     got = {tuple(r) for r in job(spark, base).collect()}
     assert got == want
