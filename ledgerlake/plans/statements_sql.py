@@ -54,3 +54,39 @@ SELECT entity_id, CAST(fy AS INTEGER) AS fiscal_year, code,
 FROM agg
 WHERE pl > 0 OR onet <> 0 OR (NOT {_INCOME.format(c='code')} AND er > 0)
 """
+
+
+def profit_loss_metrics_sql() -> str:
+    """P&L metrics from the trial-balance and classification statements."""
+    from ledgerlake.plans.classify_sql import CLASSIFY_ACCOUNTS_SQL
+
+    def pct(x):
+        return f"CASE WHEN revenue = 0 THEN 0.0 ELSE CAST({x} AS DOUBLE) / CAST(revenue AS DOUBLE) * 100.0 END"
+
+    return f"""
+WITH tb AS ({TRIAL_BALANCE_SQL}), cls AS ({CLASSIFY_ACCOUNTS_SQL}),
+ctb AS (SELECT tb.entity_id, tb.fiscal_year, cls.pl_category, cls.pl_sub_category,
+               tb.closing_debit - tb.closing_credit AS cb
+        FROM tb LEFT JOIN cls ON tb.entity_id = cls.entity_id AND tb.code = cls.code),
+f AS (SELECT entity_id, fiscal_year,
+        -coalesce(sum(cb) FILTER (WHERE pl_category = 'Revenue'), 0) AS revenue,
+        coalesce(sum(cb) FILTER (WHERE pl_category = 'Cost of Sales'), 0) AS cogs,
+        coalesce(sum(cb) FILTER (WHERE pl_category = 'Operating Expenses'), 0) AS opex,
+        coalesce(sum(cb) FILTER (WHERE pl_category = 'Operating Expenses'
+                                 AND pl_sub_category = 'Depreciation & Amortisation'), 0) AS dep,
+        coalesce(sum(cb) FILTER (WHERE pl_category = 'Finance Costs'), 0) AS fin
+      FROM ctb GROUP BY entity_id, fiscal_year),
+g AS (SELECT *, revenue - cogs AS gp, revenue - cogs - (opex - dep) AS ebitda, revenue - cogs - opex AS ebit,
+             revenue - cogs - opex - fin AS pbt FROM f)
+SELECT entity_id, fiscal_year, CAST(revenue AS DECIMAL(28,2)) AS revenue, CAST(cogs AS DECIMAL(28,2)) AS cogs,
+       CAST(gp AS DECIMAL(28,2)) AS gross_profit, CAST(opex AS DECIMAL(28,2)) AS opex,
+       CAST(dep AS DECIMAL(28,2)) AS depreciation, CAST(ebitda AS DECIMAL(28,2)) AS ebitda,
+       CAST(ebit AS DECIMAL(28,2)) AS ebit, CAST(fin AS DECIMAL(28,2)) AS finance_costs,
+       CAST(pbt AS DECIMAL(28,2)) AS pbt, CAST(0 AS DECIMAL(28,2)) AS tax, CAST(pbt AS DECIMAL(28,2)) AS net_profit,
+       {pct('gp')} AS gross_margin, {pct('ebitda')} AS ebitda_margin, {pct('ebit')} AS ebit_margin,
+       {pct('pbt')} AS net_margin
+FROM g
+"""
+
+
+PROFIT_LOSS_METRICS_SQL = profit_loss_metrics_sql()

@@ -21,3 +21,15 @@ def test_trial_balance_and_summary_match_sql(spark, scale):
     assert {tuple(r) for r in tb.collect()} == _duck(base, TRIAL_BALANCE_SQL)
     gs = statements.gl_summary(spark, base)
     assert {tuple(r) for r in gs.collect()} == _duck(base, LEDGER_SUMMARY_SQL)
+
+
+def test_profit_loss_metrics_match_sql(spark):
+    from ledgerlake.plans.statements_sql import PROFIT_LOSS_METRICS_SQL
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+    def rounded(rows):
+        return {tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows}
+
+    got = rounded(statements.profit_loss_metrics(spark, base).collect())
+    assert got == rounded(_duck(base, PROFIT_LOSS_METRICS_SQL))
