@@ -90,3 +90,68 @@ FROM g
 
 
 PROFIT_LOSS_METRICS_SQL = profit_loss_metrics_sql()
+
+
+def _classified_tb_cte() -> str:
+    from ledgerlake.plans.classify_sql import CLASSIFY_ACCOUNTS_SQL
+
+    return f"""tb AS ({TRIAL_BALANCE_SQL}), cls AS ({CLASSIFY_ACCOUNTS_SQL}),
+ctb AS (SELECT tb.entity_id, tb.fiscal_year, cls.*  EXCLUDE (entity_id, code),
+               tb.closing_debit - tb.closing_credit AS cb, tb.opening_debit - tb.opening_credit AS ob,
+               (tb.closing_debit - tb.closing_credit) - (tb.opening_debit - tb.opening_credit) AS mv
+        FROM tb LEFT JOIN cls ON tb.entity_id = cls.entity_id AND tb.code = cls.code)"""
+
+
+def _s(value: str, cond: str) -> str:
+    return f"coalesce(sum({value}) FILTER (WHERE {cond}), 0)"
+
+
+def _net_profit() -> str:
+    parts = [_s("cb", f"pl_category = '{c}'") for c in ("Revenue", "Cost of Sales", "Operating Expenses", "Finance Costs")]
+    return f"(-{parts[0]} - {parts[1]} - {parts[2]} - {parts[3]})"
+
+
+def balance_sheet_metrics_sql() -> str:
+    net = _net_profit()
+    return f"""
+WITH {_classified_tb_cte()},
+f AS (SELECT entity_id, fiscal_year,
+        {_s('cb', "bs_category = 'Assets' AND bs_sub_category = 'Current Assets'")} AS ca,
+        {_s('cb', "bs_category = 'Assets' AND bs_sub_category = 'Non-Current Assets'")} AS nca,
+        -{_s('cb', "bs_category = 'Liabilities' AND bs_sub_category = 'Current Liabilities'")} AS cl,
+        -{_s('cb', "bs_category = 'Liabilities' AND bs_sub_category = 'Non-Current Liabilities'")} AS ncl,
+        -{_s('cb', "bs_category = 'Equity'")} + {net} AS te
+      FROM ctb GROUP BY entity_id, fiscal_year)
+SELECT entity_id, fiscal_year, CAST(ca AS DECIMAL(28,2)) AS current_assets,
+       CAST(nca AS DECIMAL(28,2)) AS non_current_assets, CAST(ca + nca AS DECIMAL(28,2)) AS total_assets,
+       CAST(cl AS DECIMAL(28,2)) AS current_liabilities, CAST(ncl AS DECIMAL(28,2)) AS non_current_liabilities,
+       CAST(cl + ncl AS DECIMAL(28,2)) AS total_liabilities, CAST(te AS DECIMAL(28,2)) AS total_equity,
+       CAST(ca + nca - (cl + ncl + te) AS DECIMAL(28,2)) AS difference, abs(ca + nca - (cl + ncl + te)) <= 0.01 AS balanced
+FROM f
+"""
+
+
+def cash_flow_metrics_sql() -> str:
+    net = _net_profit()
+    cash = "grouping_label = 'Cash & Cash Equivalents'"
+    return f"""
+WITH {_classified_tb_cte()},
+f AS (SELECT entity_id, fiscal_year,
+        {net} + {_s('mv', "grouping_label = 'Depreciation & Amortisation'")}
+          - {_s('mv', "bs_sub_category = 'Current Assets' AND coalesce(grouping_label, '') <> 'Cash & Cash Equivalents'")}
+          - {_s('mv', "bs_sub_category = 'Current Liabilities'")} AS cfo,
+        -{_s('mv', "contains(grouping_label, 'Property, Plant & Equipment') AND NOT is_contra")} AS cfi,
+        -{_s('mv', "bs_sub_category = 'Non-Current Liabilities'")}
+          - {_s('mv', "bs_category = 'Equity' AND coalesce(bs_sub_category, '') <> 'Retained Earnings'")} AS cff,
+        {_s('ob', cash)} AS oc, {_s('cb', cash)} AS cc
+      FROM ctb GROUP BY entity_id, fiscal_year)
+SELECT entity_id, fiscal_year, CAST(cfo AS DECIMAL(28,2)) AS cfo, CAST(cfi AS DECIMAL(28,2)) AS cfi,
+       CAST(cff AS DECIMAL(28,2)) AS cff, CAST(cfo + cfi + cff AS DECIMAL(28,2)) AS net_change,
+       CAST(oc AS DECIMAL(28,2)) AS opening_cash, CAST(cc AS DECIMAL(28,2)) AS closing_cash,
+       CAST(cfo + cfi + cff - (cc - oc) AS DECIMAL(28,2)) AS difference, abs(cfo + cfi + cff - (cc - oc)) <= 0.01 AS reconciled
+FROM f
+"""
+
+
+BALANCE_SHEET_METRICS_SQL = balance_sheet_metrics_sql()
+CASH_FLOW_METRICS_SQL = cash_flow_metrics_sql()

@@ -33,3 +33,13 @@ def test_profit_loss_metrics_match_sql(spark):
 
     got = rounded(statements.profit_loss_metrics(spark, base).collect())
     assert got == rounded(_duck(base, PROFIT_LOSS_METRICS_SQL))
+
+
+def test_balance_sheet_and_cash_flow_match_sql(spark):
+    from ledgerlake.plans.statements_sql import BALANCE_SHEET_METRICS_SQL, CASH_FLOW_METRICS_SQL
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    assert {tuple(r) for r in statements.balance_sheet_metrics(spark, base).collect()} == _duck(
+        base, BALANCE_SHEET_METRICS_SQL)
+    assert {tuple(r) for r in statements.cash_flow_metrics(spark, base).collect()} == _duck(
+        base, CASH_FLOW_METRICS_SQL)
