@@ -76,3 +76,21 @@ SELECT u.entity_id, u.code, u.origin, count(*) AS rows FROM used u
 WHERE u.code <> '' AND NOT EXISTS (SELECT 1 FROM charted c WHERE c.entity_id = u.entity_id AND c.code = u.code)
 GROUP BY ALL
 """
+
+UNUSUAL_COMBINATIONS_SQL = f"""
+WITH l AS (SELECT entity_id, voucher_no, {_CODE.format(c='account_code')} AS code, coalesce(debit, 0) AS dr
+           FROM ledger_lines WHERE voucher_no IS NOT NULL)
+SELECT entity_id, voucher_no, count(*) AS lines, CAST(sum(dr) AS DECIMAL(28,2)) AS amount
+FROM l GROUP BY entity_id, voucher_no
+HAVING bool_or(left(code, 1) IN ('5', '6')) AND bool_or(left(code, 1) = '3')
+"""
+
+OUTLIERS_SQL = f"""
+WITH l AS (SELECT row_id, entity_id, {_CODE.format(c='account_code')} AS code,
+                  CAST({_AMOUNT} AS DECIMAL(28,2)) AS amount FROM ledger_lines),
+s AS (SELECT entity_id, code, count(*) AS n, avg(CAST(amount AS DOUBLE)) AS mean,
+             stddev_samp(CAST(amount AS DOUBLE)) AS std FROM l WHERE code <> '' GROUP BY ALL)
+SELECT l.row_id, l.entity_id, l.code, l.amount, s.mean, s.std, (CAST(l.amount AS DOUBLE) - s.mean) / s.std AS z
+FROM l JOIN s USING (entity_id, code)
+WHERE s.n >= 3 AND s.std > 0 AND CAST(l.amount AS DOUBLE) > s.mean + 2.5 * s.std
+"""

@@ -155,3 +155,17 @@ FROM f
 
 BALANCE_SHEET_METRICS_SQL = balance_sheet_metrics_sql()
 CASH_FLOW_METRICS_SQL = cash_flow_metrics_sql()
+
+
+TB_TOTALS_SQL = f"""
+WITH tb AS ({TRIAL_BALANCE_SQL}),
+t AS (SELECT entity_id, fiscal_year, sum(opening_debit) AS od, sum(opening_credit) AS oc, sum(period_debit) AS pd,
+             sum(period_credit) AS pc, sum(closing_debit) AS cd, sum(closing_credit) AS cc
+      FROM tb GROUP BY entity_id, fiscal_year),
+s AS (SELECT entity_id, fiscal_year, 'opening' AS stage, od AS debit, oc AS credit FROM t
+      UNION ALL SELECT entity_id, fiscal_year, 'period', pd, pc FROM t
+      UNION ALL SELECT entity_id, fiscal_year, 'closing', cd, cc FROM t)
+SELECT entity_id, fiscal_year, stage, CAST(debit AS DECIMAL(28,2)) AS debit, CAST(credit AS DECIMAL(28,2)) AS credit,
+       CAST(debit - credit AS DECIMAL(28,2)) AS difference, abs(debit - credit) <= 0.01 AS balanced
+FROM s
+"""

@@ -5,6 +5,7 @@ import pytest
 
 from ledgerlake.plans import controls, statements
 from ledgerlake.plans import controls_sql as q
+from ledgerlake.plans.statements_sql import TB_TOTALS_SQL
 
 CASES = [
     (controls.ctl_weekend, q.WEEKEND_POSTINGS_SQL),
@@ -16,6 +17,9 @@ CASES = [
     (controls.ctl_duplicates, q.DUPLICATE_POSTINGS_SQL),
     (controls.dual_sided, q.DUAL_SIDED_SQL),
     (statements.orphan_codes, q.ORPHAN_CODES_SQL),
+    (controls.ctl_unusual_combo, q.UNUSUAL_COMBINATIONS_SQL),
+    (controls.ctl_outliers, q.OUTLIERS_SQL),
+    (statements.tb_totals, TB_TOTALS_SQL),
 ]
 
 
@@ -25,6 +29,9 @@ def test_controls_match_sql(spark, job, sql):
     con = duckdb.connect()
     for t in ("ledger_lines", "opening_balances", "chart_accounts"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
-    want = {tuple(r) for r in con.execute(sql).fetchall()}
-    got = {tuple(r) for r in job(spark, base).collect()}
+    def rounded(rows):
+        return {tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows}
+
+    want = rounded(con.execute(sql).fetchall())
+    got = rounded(job(spark, base).collect())
     assert got == want
