@@ -47,3 +47,18 @@ SELECT a.entity_id, a.code, r.fs AS financial_statement,
        m.rule_no
 FROM accounts a LEFT JOIN matched m USING (entity_id, code) LEFT JOIN rules r ON r.rule_no = m.rule_no
 """
+
+UNCLASSIFIED_ACCOUNTS_SQL = f"""
+WITH cls AS ({CLASSIFY_ACCOUNTS_SQL})
+SELECT entity_id, code,
+       regexp_matches(code, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+         AND TRY_CAST(code AS DOUBLE) IS NOT NULL AS is_numeric
+FROM cls WHERE rule_no IS NULL
+"""
+
+CLASSIFICATION_SUMMARY_SQL = f"""
+WITH cls AS ({CLASSIFY_ACCOUNTS_SQL})
+SELECT entity_id, financial_statement, grouping_label, count(*) AS accounts, list_sort(list(code)) AS codes,
+       min(sort_order) AS min_sort_order
+FROM cls GROUP BY entity_id, financial_statement, grouping_label
+"""

@@ -29,3 +29,18 @@ SELECT line_id, entity_id, bank_account, date, reference, narration,
        CAST(coalesce(bank_credit, 0) - coalesce(bank_debit, 0) AS DECIMAL(28,2)) AS amount
 FROM bank_lines
 """
+
+
+def _gl_bank_balance_sql() -> str:
+    from ledgerlake.plans.statements_sql import TRIAL_BALANCE_SQL
+
+    return f"""
+WITH tb AS ({TRIAL_BALANCE_SQL}), banks AS ({BANK_ACCOUNTS_SQL})
+SELECT tb.entity_id, tb.fiscal_year, CAST(sum(tb.closing_debit - tb.closing_credit) AS DECIMAL(28,2)) AS balance,
+       count(*) AS accounts
+FROM tb JOIN banks ON tb.entity_id = banks.entity_id AND tb.code = banks.code
+GROUP BY tb.entity_id, tb.fiscal_year
+"""
+
+
+GL_BANK_BALANCE_SQL = _gl_bank_balance_sql()
