@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe_codec, class_model, decontamination, language_id, line_quality, simhash, token_store, toxicity
+from ledgerlake.llm import bpe_codec, class_model, decontamination, language_id, line_quality, repeated_passages, simhash, token_store, toxicity
 from ledgerlake.llm.folds import fold
 from ledgerlake.llm.scratch import shared_folder
 from ledgerlake.llm.tokenizer_files import read_tokenizer
@@ -28,6 +28,11 @@ def encode_and_decode(spark: SparkSession, base: str) -> DataFrame:
     return both.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def repeated_text(spark: SparkSession, base: str) -> DataFrame:
+    """Passages of 50 words and more that documents share, exactly or nearly."""
+    return repeated_passages.repeated_passages(table(spark, base, "documents"))
+
+
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Line-first quality verdict on every document."""
     found = line_quality.line_quality(table(spark, base, "documents"))

@@ -139,16 +139,16 @@ def fingerprints_of(reader: WordReader, texts: pa.Array, words: int) -> np.ndarr
 
 
 def fingerprints(docs: DataFrame, words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, fp``: the fingerprint of each row's text as a signed 64-bit number."""
+    """``id_col, text_key, fp``: the fingerprint of each row's text as a signed 64-bit number; text_key tells rows with one id apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader()
         for batch in batches:
-            fp = fingerprints_of(reader, batch.column(1), words)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fp.view(np.int64))], ["id", "fp"])
+            fp = fingerprints_of(reader, batch.column(2), words)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(fp.view(np.int64))], ["id", "text_key", "fp"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, fp long").withColumnRenamed("id", id_col)
+    return docs.select(id_col, F.xxhash64(text_col), text_col).mapInArrow(run, f"id {kind}, text_key long, fp long").withColumnRenamed("id", id_col)
 
 
 class GolayCode:
@@ -272,7 +272,7 @@ def link_fingerprints(prints: DataFrame, bits: int = 3) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, bits: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: id, ``fingerprint`` (16 hex digits), ``component_id``, ``component_fp``.
+    """One row per row of ``docs``: id, ``fingerprint`` (16 hex digits), ``component_id``, ``component_fp``, ``text_key``.
 
     ``component_id`` is the smallest id among all documents reachable over
     fingerprints at most ``bits`` apart; ``component_fp`` names the component
@@ -286,4 +286,12 @@ def near_duplicates(docs: DataFrame, words: int = 3, bits: int = 3, id_col: str
     rooted = by_fp.join(roots, by_fp.fp == roots.node, "left").select("fp", "least", F.coalesce("root", "fp").alias("component_fp"))
     least = rooted.groupBy("component_fp").agg(F.min("least").alias("component_id"))
     named = rooted.select("fp", "component_fp").join(least, "component_fp")
-    return prints.join(named, "fp").select(id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "component_fp")
+    return prints.join(named, "fp").select(id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "component_fp", "text_key")
+
+
+def one_of_each(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stay when each group of ``near_duplicates`` keeps one, that with the smallest id."""
+    first = groups.groupBy("component_fp").agg(F.min(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("kept_id"), "text_key")).alias("first")).select("first.kept_id", "first.text_key")
+    keyed = docs.select(*(F.col(c) for c in docs.columns), F.xxhash64(text_col).alias("key of the text"))
+    same = keyed[id_col].eqNullSafe(first.kept_id) & (keyed["key of the text"] == first.text_key)
+    return keyed.join(first, same, "left_semi").dropDuplicates([id_col, "key of the text"]).select(*docs.columns)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from ledgerlake.llm.simhash import GolayCode, link_fingerprints, near_duplicates, search_keys, xxh64
+from ledgerlake.llm.simhash import GolayCode, link_fingerprints, near_duplicates, one_of_each, search_keys, xxh64
 
 
 def brute_fingerprint(text, n=3):
@@ -86,3 +86,11 @@ def test_a_dense_group_is_linked_without_all_pairs(spark):
 @pytest.mark.parametrize("kind", ["long", "string"])
 def test_empty_table(spark, kind):
     assert near_duplicates(spark.createDataFrame([], f"doc_id {kind}, text string")).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    long = " ".join(f"w{i}" for i in range(200))
+    rows = [(3, long, "a"), (1, long.upper(), "b"), (1, "other text entirely", "c"), (2, long, "d"), (2, long, "d"), (None, "no id here", "e"), (None, "no id here", "e"), (9, None, "f"), (8, "", "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component_fp string")
+    kept = one_of_each(docs, near_duplicates(docs)).collect()
+    assert sorted(r.component_fp for r in kept) == ["b", "c", "e", "g"]
