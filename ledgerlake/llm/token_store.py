@@ -80,9 +80,10 @@ class ChunkEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct stretch of blanks and letters once.
 
     Byte-level split patterns never join a character to white space after it,
-    so a text may be cut there and its pieces encoded on their own.  It is cut
+    so a text may be cut there and its pieces encoded in any company.  It is cut
     only before ASCII white space that follows a character which cannot itself
-    be white space of any kind.
+    be white space of any kind.  New pieces are encoded as one long text and
+    told apart by the bytes that each token stands for.
     """
 
     def __init__(self, tokenizer: str):
@@ -92,12 +93,25 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.reader = WordReader(lower=False)
+        self.bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.bytes[i] = len(token)  # one character a byte
         self.forget()
 
     def forget(self) -> None:
         self.known, self.begin, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def encode(self, text: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces of ``text``, which have ``size`` bytes each, and their numbers of ids."""
+        ends = np.cumsum(size)
+        cuts = np.append(np.arange(0, len(size), 2048), len(size))
+        edges = np.concatenate(([0], ends))[cuts]
+        parts = [text[i:j].tobytes().decode() for i, j in zip(edges[:-1], edges[1:], strict=True)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False))])
+        reached = np.searchsorted(np.cumsum(self.bytes[ids]), ends) + 1
+        return ids, np.where(size > 0, np.diff(reached, prepend=0), 0)
+
     def blocks(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per block of texts: its first row, all ids, and the texts' offsets in them."""
         for b in self.reader.blocks(texts):
@@ -120,14 +134,15 @@ class ChunkEncoder:
                 self.forget()
             new = ~np.isin(chunk, self.known, assume_unique=True)
             if new.any():
-                raw = data.tobytes()
-                found = self.tokenizer.encode_batch_fast([raw[i:j].decode() for i, j in zip(start[at[new]].tolist(), end[at[new]].tolist(), strict=True)], add_special_tokens=False)
-                more = [x.ids for x in found]
-                size = np.fromiter(map(len, more), np.int64, len(more))
-                order = np.argsort(known := np.concatenate((self.known, chunk[new])))
-                self.begin = np.concatenate((self.begin, len(self.ids) + np.cumsum(size) - size))[order]
-                self.known, self.count = known[order], np.concatenate((self.count, size))[order]
-                self.ids = np.concatenate((self.ids, np.fromiter((i for x in more for i in x), np.uint32, int(size.sum()))))
+                begin, size = start[at[new]], (end - start)[at[new]]
+                free = blank[begin] & solid[begin + size] & ~blank[begin + size - 1]
+                more, count = self.encode(gathered(data, begin[free], size[free]), size[free])
+                alone = [self.encode(data[i : i + n], np.array([n])) for i, n in zip(begin[~free].tolist(), size[~free].tolist(), strict=True)]
+                order = np.argsort(known := np.concatenate((self.known, chunk[new][free], chunk[new][~free])))
+                count = np.concatenate((count, *(c for _, c in alone)))
+                self.begin = np.concatenate((self.begin, len(self.ids) + np.cumsum(count) - count))[order]
+                self.known, self.count = known[order], np.concatenate((self.count, count))[order]
+                self.ids = np.concatenate((self.ids, more, *(i for i, _ in alone)))
             at = np.searchsorted(self.known, chunk)[of]
             yield b.row, gathered(self.ids, self.begin[at], self.count[at]), np.concatenate(([0], np.cumsum(self.count[at])))[first]
 
