@@ -157,8 +157,10 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
             word, at = np.unique(np.concatenate(seen), return_index=True) if seen else (known[:0], begin[:0])
             if len(word):
                 size = np.concatenate([s for _, s in spelled])
-                text = gathered(np.concatenate([t for t, _ in spelled]), (np.cumsum(size) - size)[at], size[at])
-                more, n = encoder.encode(text.tobytes().decode())
+                text, begins = np.concatenate([t for t, _ in spelled]), np.cumsum(size) - size
+                parts = [at[i : i + (1 << 17)] for i in range(0, len(at), 1 << 17)]  # bounds the index's memory
+                parts = [encoder.encode(gathered(text, begins[part], size[part]).tobytes().decode()) for part in parts]
+                more, n = (np.concatenate(x) for x in zip(*parts, strict=True))
                 order = np.argsort(known := np.concatenate((known, word)))
                 begin = np.concatenate((begin, len(ids) + np.cumsum(n) - n))[order]
                 known, count, ids = known[order], np.concatenate((count, n))[order], np.concatenate((ids, more))
