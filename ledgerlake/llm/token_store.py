@@ -19,6 +19,7 @@ The files are Parquet, one row a shard of whole documents:
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,6 +88,8 @@ class ChunkEncoder:
     """
 
     def __init__(self, tokenizer: str):
+        # A task has one core; the library's threads would each keep memory of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
