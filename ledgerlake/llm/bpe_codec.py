@@ -129,9 +129,12 @@ class PairIndexEncoder:
         return symbol[alive].astype(np.uint32), np.bincount(word[alive], minlength=of_word[-1])[: of_word[-1]]
 
 
-def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, decoded: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, n_tokens, ids`` for each row: ids as little-endian unsigned 32-bit integers.
 
+    With ``decoded`` the ids are decoded again in the same task, as ``decode``
+    does, into a column of that name.
+
     ``tokenizer`` is the JSON text of the tokenizer file.  Special tokens are
     found in the text but none are added.  A null text counts as empty and has
     no ids.
@@ -140,6 +143,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, encoder = WordReader(lower=False), PairIndexEncoder(shared.value)
+        decoder = TokenDecoder(shared.value) if decoded else None
         known, begin, count, ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
         for batch in batches:
             if len(known) > 1 << 20:
@@ -169,10 +173,11 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
                 total = np.concatenate(([0], np.cumsum(count[at])))[first]
                 out = gathered(ids, begin[at], count[at])
                 rows = batch.column(0).slice(row, len(first) - 1)
-                yield pa.RecordBatch.from_arrays([rows, pa.array(np.diff(total)), binary_column(out, total)], ["id", "n_tokens", "ids"])
+                texts = [decoder.texts(out, total)] if decoder else []
+                yield pa.RecordBatch.from_arrays([rows, pa.array(np.diff(total)), binary_column(out, total), *texts], ["id", "n_tokens", "ids", "decoded"][: 3 + decoded])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, n_tokens long, ids binary").withColumnRenamed("id", id_col)
+    return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, n_tokens long, ids binary" + ", decoded string" * decoded).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id") -> DataFrame:

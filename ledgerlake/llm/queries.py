@@ -23,8 +23,7 @@ def tokenizer_file(name: str) -> str:
 
 def encode_and_decode(spark: SparkSession, base: str) -> DataFrame:
     """Encodes every document with the word-end vocabulary and decodes it again; digests of both."""
-    spec = tokenizer_file("word_bpe_49k.json")
-    both = bpe_codec.decode(bpe_codec.encode(table(spark, base, "documents"), spec), spec)
+    both = bpe_codec.encode(table(spark, base, "documents"), tokenizer_file("word_bpe_49k.json"), decoded=True)
     return both.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 

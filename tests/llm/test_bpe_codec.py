@@ -25,6 +25,7 @@ def test_ids_and_text_equal_the_library(spark, data_dir, path):
     docs = spark.createDataFrame([(i, t, b"", 0) for i, t in enumerate(texts)], "doc_id long, text string, ids binary, n_tokens int").repartition(3)
     spec = read_tokenizer(path)
     got = {r.doc_id: r for r in decode(encode(docs, spec), spec).collect()}
+    assert {r.doc_id: r for r in encode(docs, spec, decoded=True).collect()} == got
     assert len(got) == len(texts)
     for i, t in enumerate(texts):
         want = library.encode(t or "", add_special_tokens=False).ids
