@@ -137,21 +137,17 @@ def budget_vs_actual(pl_lines: DataFrame, budget_lines: DataFrame, classified: D
                     pct.alias("pct"), direction.alias("direction"), (F.abs(pct) > 10).alias("material"))
 
 
-def scenarios(figures: DataFrame, cases: DataFrame, days: float = 90, max_cases: int = 100_000) -> DataFrame:
+def scenarios(figures: DataFrame, cases: DataFrame, days: float = 90) -> DataFrame:
     """Every entity-year under every scenario case (closed-form projection).
 
-    The scenario table is a fixed planning dimension; its row count is
-    checked before it is broadcast to the entity-year figures.
+    The result is the full product, one row per entity-year and case.
     """
-    n_cases = cases.count()
-    if n_cases > max_cases:
-        raise ValueError(f"{n_cases} scenario cases exceed the broadcast bound {max_cases}")
     d = float(days)
     f = figures.select(
         "entity_id", "fiscal_year", *[F.col(c).cast("double").alias(c) for c in (
             "revenue", "finance_costs", "net_profit", "current_assets", "current_liabilities", "cash", "receivables",
             "payables")])
-    j = f.crossJoin(F.broadcast(cases))
+    j = f.crossJoin(cases)
     rev = F.col("revenue") * (1 + F.col("rev_growth"))
     cogs = rev * F.col("cogs_pct")
     gp = rev - cogs

@@ -10,7 +10,7 @@ from ledgerlake.functions.columns import MONEY
 from ledgerlake.operators.append import classify_in_order, classify_incoming, incoming_rows
 from ledgerlake.operators.trial_balance import trial_balance
 from ledgerlake.operators.uploads import fingerprints
-from ledgerlake.plans.common import write_partitioned
+from ledgerlake.plans.common import read_if_present, write_partitioned, write_version
 from ledgerlake.plans.uploads import UploadInputs
 
 APPEND_COLUMNS = ["file_id", "line_no", "entity_id", "txn_no", "voucher_no", "date", "code", "debit", "credit",
@@ -61,13 +61,14 @@ def append_ledger(spark: SparkSession, base: str) -> DataFrame:
     ledger = u.t.ledger_lines.select("entity_id", "account_code", "date", "debit", "credit").unionByName(added)
     tb = trial_balance(ledger.join(touched, "entity_id", "left_semi"),
                        u.t.opening_balances.join(touched, "entity_id", "left_semi"))
-    write_partitioned(tb, u.job.out("trial_balance_appended"), ["entity_id", "fiscal_year"])
-    audit = result.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_appended")).withColumn(
+    write_version(tb, u.job.out("trial_balance_appended"), ["entity_id", "fiscal_year"])
+    # A file whose rows are all known already is recorded with no rows.
+    counts = result.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_appended"))
+    audit = order.select("file_id").join(counts, "file_id", "left").fillna(0, ["rows_appended"]).withColumn(
         "appended_at", F.current_timestamp())
     audit_path = u.job.out("append_audit")
-    try:
-        audit = audit.join(spark.read.parquet(audit_path).select("file_id"), "file_id", "left_anti")
-    except Exception:
-        pass
+    done = read_if_present(spark, audit_path)
+    if done is not None:
+        audit = audit.join(done.select("file_id"), "file_id", "left_anti")
     audit.write.mode("append").parquet(audit_path)
     return result

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import UTC, datetime
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.sources.tables import Tables, output_root
@@ -23,13 +27,26 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
     )
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
+def write_version(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``path`` and read it back.
 
-def read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a written table with its columns in the given order."""
-    return spark.read.parquet(path).select(*columns)
+    Versions are folders whose names sort by time, so the last one is the
+    current table.  Rows of earlier runs never mix with the result, and a
+    reader of an earlier version is not disturbed.  Columns keep their types.
+    """
+    version = f"{path}/version={datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    df.repartition(*partition_cols).write.partitionBy(*partition_cols).parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version).select(*df.columns)
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 class Job:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import controls as c
-from ledgerlake.plans.common import Job, read_back, write_partitioned
+from ledgerlake.plans.common import Job, write_version
 
 
 def _ledger(spark: SparkSession, base: str) -> DataFrame:
@@ -65,7 +65,5 @@ def control_summary(spark: SparkSession, base: str) -> DataFrame:
     or voucher) is written partitioned by test, then counted."""
     job = Job(spark, base)
     ledger = job.t.ledger_lines
-    path = job.out("control_findings")
-    write_partitioned(c.control_findings(ledger), path, ["test"])
-    findings = read_back(spark, path, ["entity_id", "test", "row_id", "voucher_no"])
+    findings = write_version(c.control_findings(ledger), job.out("control_findings"), ["test"])
     return c.control_summary(ledger, findings)

@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import code_key
+from ledgerlake.functions.columns import code_key, code_number
 from ledgerlake.operators.classify import classify_accounts, extend_with_manual
 from ledgerlake.operators.mapping import known_codes as _known_codes
 from ledgerlake.operators.mapping import latest_decisions, reference_codes, remembered
-from ledgerlake.plans.common import Job
+from ledgerlake.plans.common import Job, read_if_present
 
 MAPPING_COLUMNS = ["source_key", "code", "category", "account_name", "confirmed_at", "decision_id"]
 
@@ -22,11 +22,8 @@ def mapping_upsert(spark: SparkSession, base: str) -> DataFrame:
     job = Job(spark, base)
     path = job.out("mapping_table")
     latest = latest_decisions(job.t.mapping_decisions)
-    try:
-        previous = spark.read.parquet(path).select(*MAPPING_COLUMNS)
-        merged = latest_decisions_union(previous, latest)
-    except Exception:
-        merged = latest
+    previous = read_if_present(spark, path)
+    merged = latest if previous is None else latest_decisions_union(previous.select(*MAPPING_COLUMNS), latest)
     staged = job.out("mapping_table_next")
     merged.write.mode("overwrite").parquet(staged)
     spark.read.parquet(staged).write.mode("overwrite").parquet(path)
@@ -41,6 +38,16 @@ def latest_decisions_union(previous: DataFrame, latest: DataFrame) -> DataFrame:
     return best.select("source_key", "code", "d.category", "d.account_name", "d.confirmed_at", "d.decision_id")
 
 
+def normalise_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Every raw account code in ledger, charts, opening balances and budgets with its normalised form."""
+    t = Job(spark, base).t
+    tables = (t.ledger_lines, t.chart_accounts, t.opening_balances, t.budget_lines)
+    # Distinct per table first, so the union is small.
+    raw = [x.select(F.col("account_code").alias("raw_code")).where("raw_code is not null").distinct() for x in tables]
+    codes = raw[0].union(raw[1]).union(raw[2]).union(raw[3]).distinct().withColumn("code", code_key("raw_code"))
+    return codes.select("raw_code", "code", code_number("code").isNotNull().alias("is_numeric"))
+
+
 def known_codes(spark: SparkSession, base: str) -> DataFrame:
     t = Job(spark, base).t
     return _known_codes(t.reference_accounts, t.mapping_decisions)

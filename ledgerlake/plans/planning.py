@@ -10,7 +10,7 @@ from ledgerlake.operators import insights as ins
 from ledgerlake.operators import planning as pl
 from ledgerlake.operators import statements as st
 from ledgerlake.operators.classify import classify_accounts
-from ledgerlake.plans.common import Job, write_partitioned
+from ledgerlake.plans.common import Job, write_version
 from ledgerlake.plans.statements import StatementInputs
 
 YEARS = (2024, 2025)
@@ -78,9 +78,8 @@ def insights_cash(spark: SparkSession, base: str) -> DataFrame:
 def insights(spark: SparkSession, base: str) -> DataFrame:
     """Ranked findings of every entity-year, written per entity and year."""
     inp, w = _wide(spark, base)
-    path = inp.job.out("insights")
-    write_partitioned(ins.ranked_insights(w), path, ["entity_id", "fiscal_year"])
-    return spark.read.parquet(path).select("entity_id", "fiscal_year", "rule", "severity", "category", "value", "rank")
+    found = write_version(ins.ranked_insights(w), inp.job.out("insights"), ["entity_id", "fiscal_year"])
+    return found.select("entity_id", "fiscal_year", "rule", "severity", "category", "value", "rank")
 
 
 def insight_counts(spark: SparkSession, base: str) -> DataFrame:

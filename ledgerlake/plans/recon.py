@@ -10,7 +10,7 @@ from ledgerlake.operators import recon as rc
 from ledgerlake.operators.classify import classify_accounts
 from ledgerlake.operators.trial_balance import trial_balance
 from ledgerlake.functions.columns import TOTAL
-from ledgerlake.plans.common import Job, write_partitioned
+from ledgerlake.plans.common import Job, write_version
 
 
 class ReconInputs:
@@ -86,9 +86,9 @@ def reconcile_bank(spark: SparkSession, base: str) -> DataFrame:
     res = rc.residuals(r.books, r.stmts, exact, timing)
     summary = rc.reconciliation_statement(r.books, r.stmts, r.t.bank_lines, r.t.opening_balances, r.banks, exact,
                                           timing, res)
-    write_partitioned(items, r.job.out("recon_items"), ["entity_id"])
-    write_partitioned(summary, r.job.out("recon_summary"), ["entity_id"])
-    return spark.read.parquet(r.job.out("recon_items")).select(
+    written = write_version(items, r.job.out("recon_items"), ["entity_id"])
+    write_version(summary, r.job.out("recon_summary"), ["entity_id"])
+    return written.select(
         "entity_id", "side", "entry_id", "bucket", "partner_id", "amount")
 
 

@@ -12,7 +12,7 @@ from ledgerlake.operators.classify import classify_accounts as _classify
 from ledgerlake.operators.classify import unclassified_accounts as _unclassified
 from ledgerlake.operators.trial_balance import ledger_summary, month_end_balances, trial_balance
 from ledgerlake.operators.trial_balance import tb_totals as _tb_totals
-from ledgerlake.plans.common import Job, read_back, write_partitioned
+from ledgerlake.plans.common import Job, write_version
 
 TB_COLUMNS = ["entity_id", "fiscal_year", "code", "opening_debit", "opening_credit", "period_debit",
               "period_credit", "closing_debit", "closing_credit"]
@@ -34,9 +34,7 @@ def tb_from_gl(spark: SparkSession, base: str) -> DataFrame:
     """Trial balance per entity, fiscal year (2024, 2025) and account, written
     partitioned by entity and year and read back."""
     inp = StatementInputs(spark, base)
-    path = inp.job.out("trial_balance")
-    write_partitioned(inp.tb, path, ["entity_id", "fiscal_year"])
-    return read_back(spark, path, TB_COLUMNS)
+    return write_version(inp.tb, inp.job.out("trial_balance"), ["entity_id", "fiscal_year"]).select(*TB_COLUMNS)
 
 
 def classify_accounts(spark: SparkSession, base: str) -> DataFrame:
@@ -121,17 +119,15 @@ def statement_bundle(spark: SparkSession, base: str) -> DataFrame:
     The classified chart and the trial balance are written first and the
     statements are computed from the written trial balance, so the ledger
     is scanned and shuffled once and lineage is cut at a shared table.  All
-    outputs are partitioned by entity and fiscal year; a re-run replaces the
-    same partitions.
+    outputs are partitioned by entity and fiscal year; a re-run writes a new
+    version of each.
     """
     job = Job(spark, base)
     t = job.t
     classified = _classify(t.chart_accounts)
-    write_partitioned(classified, job.out("bundle/classified_chart"), ["entity_id"])
-    write_partitioned(trial_balance(t.ledger_lines, t.opening_balances), job.out("bundle/trial_balance"),
-                      ["entity_id", "fiscal_year"])
-    tb = read_back(spark, job.out("bundle/trial_balance"), TB_COLUMNS)
-    classified = spark.read.parquet(job.out("bundle/classified_chart"))
+    classified = write_version(classified, job.out("bundle/classified_chart"), ["entity_id"])
+    tb = write_version(trial_balance(t.ledger_lines, t.opening_balances), job.out("bundle/trial_balance"),
+                       ["entity_id", "fiscal_year"]).select(*TB_COLUMNS)
     ctb = st.classified_tb(tb, classified).cache()
     fig = st.statement_figures(ctb).cache()
     keys = ["entity_id", "fiscal_year"]
@@ -145,7 +141,7 @@ def statement_bundle(spark: SparkSession, base: str) -> DataFrame:
         "working_capital": st.working_capital(fig),
     }
     for name, df in outputs.items():
-        write_partitioned(df, job.out(f"bundle/{name}"), keys)
+        write_version(df, job.out(f"bundle/{name}"), keys)
     has_opening = t.opening_balances.select("entity_id").distinct().withColumn("has_opening", F.lit(True))
     d = st.with_derived(fig)
     bs = st.balance_sheet_metrics(fig).select(*keys, F.col("balanced").alias("bs_balanced"))
@@ -162,7 +158,7 @@ def statement_bundle(spark: SparkSession, base: str) -> DataFrame:
             "revenue", "net_profit", "total_assets", "bs_balanced", "cash_reconciled",
         )
     )
-    write_partitioned(status, job.out("bundle/status"), keys)
+    written = write_version(status, job.out("bundle/status"), keys)
     ctb.unpersist()
     fig.unpersist()
-    return read_back(spark, job.out("bundle/status"), status.columns)
+    return written

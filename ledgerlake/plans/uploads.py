@@ -3,6 +3,8 @@ file, and keep an append-only audit trail of what was done with each."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from ledgerlake.functions.columns import TOTAL, code_key, parse_amount, parse_da
 from ledgerlake.operators import uploads as up
 from ledgerlake.operators import validation as val
 from ledgerlake.operators.mapping import latest_decisions, reference_codes, remembered
-from ledgerlake.plans.common import Job, write_partitioned
+from ledgerlake.plans.common import Job, read_if_present, write_partitioned, write_version
 
 GL_FIELDS = ["txn_no", "date", "voucher_no", "account_code", "account_name", "debit", "credit", "narration"]
 TB_FIELDS = ["account_code", "account_name", "opening_debit", "opening_credit", "period_debit", "period_credit",
@@ -28,14 +30,16 @@ class UploadInputs:
         self.files = self.t.upload_files if files is None else files
         # Parse each file once: per-file header results and the exploded data
         # lines are written to a staging table, which cuts the lineage of the
-        # text-parsing expressions before the many checks that read them.
-        stage = self.job.out(stage_name)
+        # text-parsing expressions before the many checks that read them.  The
+        # folder is this run's own, so jobs over one dataset can run together.
+        stage = f"{self.job.out(stage_name)}/{uuid.uuid4().hex}"
         full = up.file_headers(self.files).persist()
-        full.drop("lines").write.mode("overwrite").parquet(f"{stage}/files")
-        up.data_lines(full).write.mode("overwrite").parquet(f"{stage}/lines")
+        info, lines = full.drop("lines"), up.data_lines(full)
+        info.write.parquet(f"{stage}/files")
+        lines.write.parquet(f"{stage}/lines")
         full.unpersist()
-        self.info = spark.read.parquet(f"{stage}/files")
-        self.lines = spark.read.parquet(f"{stage}/lines")
+        self.info = spark.read.schema(info.schema).parquet(f"{stage}/files")
+        self.lines = spark.read.schema(lines.schema).parquet(f"{stage}/lines")
         self.landed = up.landed_rows(self.lines)
 
     def landed_of(self, ftype: str, fields: list[str]) -> DataFrame:
@@ -240,18 +244,15 @@ def land_uploads(spark: SparkSession, base: str) -> DataFrame:
     processed = audit.where(F.col("outcome") == "processed").select("file_id", "detected_type")
     landed = u.landed.join(processed, ["file_id", "detected_type"], "left_semi")
     write_partitioned(landed, job.out("landed"), ["detected_type", "file_id"])
-    write_partitioned(u.report(), job.out("validation_report"), ["status"])
+    write_version(u.report(), job.out("validation_report"), ["status"])
     audit_path = job.out("audit_trail")
     stamped = audit.withColumn("recorded_at", F.current_timestamp())
-    try:
-        existing = spark.read.parquet(audit_path).select("file_id")
-        new = stamped.join(existing, "file_id", "left_anti")
-    except Exception:
-        new = stamped
+    existing = read_if_present(spark, audit_path)
+    new = stamped if existing is None else stamped.join(existing.select("file_id"), "file_id", "left_anti")
     new.write.mode("append").parquet(audit_path)
     audit.unpersist()
     ids = u.files.select("file_id")
-    return spark.read.parquet(audit_path).join(ids, "file_id", "left_semi").select(*AUDIT_COLUMNS)
+    return spark.read.schema(stamped.schema).parquet(audit_path).join(ids, "file_id", "left_semi").select(*AUDIT_COLUMNS)
 
 
 def _audit_with_uploader(spark: SparkSession, base: str) -> DataFrame:
