@@ -55,11 +55,14 @@ def reply_order(messages: DataFrame, conversation_col: str = "conv_id", turn_col
     quoted = said.where("p.level > 0").select("conv", "turn", "p.level", digest(F.col("p.words")).alias("hash")).where("hash is not null").groupBy("conv", "hash", "turn").agg(F.min("level").alias("level"))
     parents = quoted.join(first, ["conv", "hash"]).where("source < turn").groupBy("conv", "turn").agg(F.max_by("source", F.struct(-F.col("level"), "source")).alias("parent"))
     turns = rows.where("conv is not null and turn is not null").select("conv", "turn").distinct()
-    # Each round doubles how far a message sees up its thread.
-    nodes = written(turns.join(parents, ["conv", "turn"], "left").select("conv", "turn", "parent", F.coalesce("parent", "turn").alias("up"), F.col("parent").isNotNull().cast("long").alias("depth")))
-    while nodes.where("up <> turn").join(nodes.where("up <> turn").select("conv", F.col("turn").alias("up")), ["conv", "up"], "left_semi").limit(1).count():
-        above = nodes.select("conv", F.col("turn").alias("up"), F.col("up").alias("top"), F.col("depth").alias("more"))
-        nodes = written(nodes.join(above, ["conv", "up"]).select("conv", "turn", "parent", F.col("top").alias("up"), (F.col("depth") + F.when(F.col("up") == F.col("turn"), 0).otherwise(F.col("more"))).alias("depth")))
+    # Each round doubles how far a message sees up its thread; those that see its start are done.
+    root = F.col("parent").isNull()
+    nodes = written(turns.join(parents, ["conv", "turn"], "left").select("conv", "turn", "parent", F.coalesce("parent", "turn").alias("up"), F.when(root, 0).otherwise(1).cast("long").alias("depth"), root.alias("done")))
+    while nodes.where("not done").limit(1).count():
+        above = nodes.select("conv", F.col("turn").alias("up"), F.col("up").alias("top"), F.col("depth").alias("more"), F.col("done").alias("seen"))
+        further = nodes.where("not done").join(above, ["conv", "up"]).select("conv", "turn", "parent", F.col("top").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.col("seen").alias("done"))
+        nodes = written(nodes.where("done").union(further))
+    nodes = nodes.drop("done")
     placed = nodes.withColumn("position", F.row_number().over(Window.partitionBy("conv").orderBy("up", "depth", "turn")) - 1)
     joined = rows.join(placed, ["conv", "turn"], "left")
     formatted = F.concat(F.lit("<|"), F.coalesce("role", F.lit("unknown")), F.lit("|>\n"), F.col("own"), F.lit("\n"))
