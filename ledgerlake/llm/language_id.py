@@ -24,8 +24,8 @@ CODES = 128
 
 
 def letter_codes() -> np.ndarray:
-    """Code of each Unicode character up to U+323AF; 0 for characters that are no letters."""
-    char = np.arange(0x323B0)
+    """Code of each Unicode character, 0 for those that are no letters.  The last entry stands for all characters from it on."""
+    char = np.arange(0x323B1)
     code = np.where(char < 128, char - 96, np.where((char >= 0xDF) & (char <= 0xFF), char - 0xDF + 27, 60 + char % 68))
     letter = np.fromiter((chr(c).isalpha() for c in char), bool, len(char))
     return np.where(letter, code, 0).astype(np.int64)

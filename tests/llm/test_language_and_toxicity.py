@@ -6,7 +6,7 @@ from ledgerlake.llm.language_id import identify, learn_profiles
 from ledgerlake.llm.queries import document_languages
 from ledgerlake.llm.toxicity import Training, toxicity, train
 
-ODD = [(None, None), (900, ""), (900, ""), (901, "123 !?"), (902, "a"), (903, "word " * 20000)]
+ODD = [(None, None), (900, ""), (900, ""), (901, "123 !?\U000f0000"), (902, "a"), (903, "word " * 20000)]
 
 
 def test_held_out_languages_are_recognised(spark, data_dir):
