@@ -47,6 +47,12 @@ CLASSIFICATION_RULES = [
     ("code_range", (6100, 6999), "IS", "Operating Expenses", "Other Expenses", "Miscellaneous Expenses", 880, False),
 ]
 
+# A company's own rules, tried before the default ones when results are restated.
+COMPANY_RULES = [
+    ("account_name", "wages", "IS", "Cost of Sales", "Direct Labour", "Direct Labour", 705, False),
+    ("account_type", "Revenue", "IS", "Revenue", "Sales Revenue", "Sales Revenue", 600, False),
+]
+
 # Header aliases per canonical field (compared case-insensitively, then with
 # everything but a-z and 0-9 removed).  Listed in definition order: where an
 # alias belongs to two fields ("Description") the later field wins.

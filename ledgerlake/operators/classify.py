@@ -1,16 +1,15 @@
 """Account classification by an ordered rule list, first match winning.
 
-The rules are compiled into one ``CASE WHEN`` chain (31 branches) evaluated
-in generated code over one row per account, so classification costs a
-projection, not a join.  Custom rule lists use the same compiler.
+The rules are compiled into one ``CASE WHEN`` chain evaluated in generated
+code over the rows of the chart.  Custom rule lists use the same compiler.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import code_key, code_number, is_numeric
+from ledgerlake.functions.columns import code_key, is_numeric
 from ledgerlake.functions.rules import CLASSIFICATION_RULES, MANUAL_PLACEMENT
 
 OUTPUT_FIELDS = [
@@ -19,34 +18,6 @@ OUTPUT_FIELDS = [
 ]
 
 
-def _rule_condition(match_type: str, value, number: Column, code: Column, account_type: Column, name: Column) -> Column:
-    if match_type == "code_range":
-        lo, hi = value
-        return number.isNotNull() & (number >= lo) & (number <= hi)
-    if match_type == "code_prefix":
-        return code.startswith(str(value))
-    if match_type == "account_type":
-        return F.lower(F.trim(account_type)) == str(value).lower()
-    if match_type == "account_name":
-        return F.lower(name).contains(str(value).lower())
-    raise ValueError(f"unknown match type {match_type!r}")
-
-
-def rule_match(rules, code: Column, account_type: Column, name: Column) -> Column:
-    """Index (1-based) of the first matching rule, null when none matches."""
-    number = code_number(code)
-    expr = None
-    for i, rule in enumerate(rules, start=1):
-        cond = F.coalesce(_rule_condition(rule[0], rule[1], number, code, account_type, name), F.lit(False))
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr.otherwise(F.lit(None).cast("int"))
-
-
-def _pick(rules, idx: Column, position: int, dtype: str) -> Column:
-    values = F.array(*[F.lit(r[position]).cast(dtype) for r in rules])
-    return F.when(idx.isNotNull(), F.element_at(values, idx))
-
-
 def _sql_text(v) -> str:
     if v is None:
         return "CAST(NULL AS STRING)"
@@ -93,27 +64,18 @@ def rules_frame(spark, rules=CLASSIFICATION_RULES) -> DataFrame:
 def classify_accounts(chart: DataFrame, rules=CLASSIFICATION_RULES) -> DataFrame:
     """One classified row per (entity_id, code) of the chart of accounts.
 
-    Codes are normalised; blank codes (footer rows) are dropped; a code
-    listed twice gives one row, contra when any of its rows is typed
-    'Contra-Asset'.  The rule list compiles to one SQL ``CASE`` giving the
-    first matching rule's number; the rule outputs come from a broadcast
-    join with the rule table (one row per rule, a fixed size).
+    Codes are normalised; blank codes (footer rows) are dropped.  A code
+    listed more than once gives one row, and a rule matches it when it matches
+    any of its chart rows.  The rule list compiles to one SQL ``CASE`` giving
+    the first matching rule's number; the rule outputs come from a broadcast
+    join with the rule table (one row per rule).
     """
-    accounts = (
-        chart.select(
-            "entity_id",
-            code_key("account_code").alias("code"),
-            F.expr("lower(trim(account_type)) = 'contra-asset'").alias("contra_row"),
-            F.col("account_name"),
-        )
-        .where(F.col("code") != "")
-        .groupBy("entity_id", "code")
-        .agg(F.expr("coalesce(max(contra_row), false)").alias("any_contra"), F.min("account_name").alias("account_name"))
-    )
     number = "(CASE WHEN code RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$' THEN try_cast(code AS DOUBLE) END)"
-    account_type = "(CASE WHEN any_contra THEN 'Contra-Asset' ELSE '' END)"
-    idx = rule_number_sql(rules, number, "code", account_type, "account_name")
-    with_idx = accounts.selectExpr("entity_id", "code", f"CAST({idx} AS INT) AS rule_no")
+    idx = rule_number_sql(rules, number, "code", "account_type", "account_name")
+    rows = chart.select("entity_id", code_key("account_code").alias("code"), "account_type", "account_name").where("code <> ''")
+    # The first rule that matches any row is the smallest of the rows' first rules.
+    with_idx = rows.selectExpr("entity_id", "code", f"CAST({idx} AS INT) AS rule_no").groupBy("entity_id", "code").agg(
+        F.min("rule_no").alias("rule_no"))
     table = F.broadcast(rules_frame(chart.sparkSession, rules))
     return with_idx.join(table, "rule_no", "left").selectExpr(
         "entity_id", "code", "financial_statement", "bs_category", "bs_sub_category", "pl_category",
@@ -122,6 +84,14 @@ def classify_accounts(chart: DataFrame, rules=CLASSIFICATION_RULES) -> DataFrame
     )
 
 
+def moved_accounts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per entity, the accounts whose statement, category or sub-category differs between two classifications."""
+    place = F.struct("financial_statement", "bs_category", "bs_sub_category", "pl_category", "pl_sub_category")
+    old, new = before.select("entity_id", "code", place.alias("old")), after.select("entity_id", "code", place.alias("new"))
+    return old.join(new, ["entity_id", "code"]).groupBy("entity_id").agg(
+        F.count(F.when(~F.col("old").eqNullSafe(F.col("new")), 1)).alias("moved"))
+
+
 def classification_summary(classified: DataFrame) -> DataFrame:
     """Accounts per (entity, statement, grouping label) with their codes."""
     return classified.groupBy("entity_id", "financial_statement", "grouping_label").agg(

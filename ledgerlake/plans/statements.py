@@ -6,10 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.columns import TOTAL
+from ledgerlake.functions.rules import CLASSIFICATION_RULES, COMPANY_RULES
 from ledgerlake.operators import statements as st
 from ledgerlake.operators.classify import classification_summary as _classification_summary
 from ledgerlake.operators.classify import classify_accounts as _classify
+from ledgerlake.operators.classify import moved_accounts
 from ledgerlake.operators.classify import unclassified_accounts as _unclassified
+from ledgerlake.operators.group_statements import group_statements as _group
+from ledgerlake.operators.period_close import account_names, closing_journals
 from ledgerlake.operators.trial_balance import ledger_summary, month_end_balances, trial_balance
 from ledgerlake.operators.trial_balance import tb_totals as _tb_totals
 from ledgerlake.plans.common import Job, write_version
@@ -162,3 +167,39 @@ def statement_bundle(spark: SparkSession, base: str) -> DataFrame:
     ctb.unpersist()
     fig.unpersist()
     return written
+
+
+def gl_period_close(spark: SparkSession, base: str) -> DataFrame:
+    """The journals that close each fiscal year's income accounts into retained earnings."""
+    inp = StatementInputs(spark, base)
+    t = inp.job.t
+    journals = closing_journals(inp.tb, account_names(t.ledger_lines, t.opening_balances))
+    return write_version(journals, inp.job.out("closing_journals"), ["entity_id", "fiscal_year"])
+
+
+def group_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Profit and loss and balance sheet of all entities together, with the year before beside each year."""
+    inp = StatementInputs(spark, base)
+    # Both branches read the same trial balance: written once, the ledger is scanned once.
+    tb = write_version(inp.tb, inp.job.out("group/trial_balance"), ["fiscal_year"])
+    ctb = st.classified_tb(tb, inp.classified)
+    return write_version(_group(ctb, st.statement_figures(ctb)), inp.job.out("group/statements"), ["fiscal_year"])
+
+
+def restate_statements(spark: SparkSession, base: str, extra_rules=COMPANY_RULES) -> DataFrame:
+    """Results under a company's own classification rules beside those under the default ones.
+
+    ``extra_rules`` are tried before the default rules and have their form:
+    kind (``code_range``, ``code_prefix``, ``account_type``, ``account_name``),
+    value, statement, category, sub-category, label, sort order, contra.
+    """
+    inp = StatementInputs(spark, base)
+    chart = _classify(inp.job.t.chart_accounts, [*extra_rules, *CLASSIFICATION_RULES])
+    chart = write_version(chart, inp.job.out("restated/chart"), ["financial_statement"])
+    tb = write_version(inp.tb, inp.job.out("restated/trial_balance"), ["fiscal_year"])
+    keys, figures = ["entity_id", "fiscal_year"], ["revenue", "gross_profit", "net_profit"]
+    results = lambda classified: st.profit_loss_metrics(st.statement_figures(st.classified_tb(tb, classified))).select(*keys, *figures)
+    default = results(inp.classified).withColumnsRenamed({f: f"default_{f}" for f in figures})
+    change = lambda f: (F.col(f) - F.col(f"default_{f}")).cast(TOTAL).alias(f"{f}_change")
+    return results(chart).join(default, keys).join(moved_accounts(inp.classified, chart), "entity_id", "left").select(
+        *keys, F.coalesce("moved", F.lit(0)).cast("bigint").alias("moved"), *figures, change("gross_profit"), change("net_profit"))

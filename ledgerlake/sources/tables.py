@@ -23,6 +23,7 @@ LEDGER_TABLES = [
     "mapping_decisions",
     "reference_accounts",
     "scenario_cases",
+    "period_exports",
 ]
 
 
