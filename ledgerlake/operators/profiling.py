@@ -17,6 +17,24 @@ def _as_text(c: Column, dtype) -> Column:
     return c.cast("string")
 
 
+#: Columns with fewer distinct values than this are counted exactly; above it, estimates are off by a few percent.
+FEW_VALUES = 100
+
+
+def _exact_if_few(df: DataFrame, estimated: DataFrame) -> DataFrame:
+    """``estimated`` with exact distinct counts of columns that hold few values.
+
+    Only columns estimated near the bound or below are read again, so the
+    sets gathered are small.
+    """
+    rows = estimated.collect()  # one per column
+    few = [r.column_name for r in rows if r.distinct_values_approx < 1.2 * FEW_VALUES]
+    exact = df.agg(*[F.size(F.collect_set(F.col(f"`{c}`"))).alias(f"d{i}") for i, c in enumerate(few)]).first() if few else ()
+    counts = dict(zip(few, exact, strict=True))
+    return df.sparkSession.createDataFrame(
+        [(*r[:-1], counts.get(r.column_name, r.distinct_values_approx)) for r in rows], estimated.schema)
+
+
 def profile(df: DataFrame, table_name: str, approx: bool = False, with_duplicates: bool = True) -> DataFrame:
     """One row per column: rows, nulls, null_pct, distinct values, min, max.
 
@@ -51,7 +69,7 @@ def profile(df: DataFrame, table_name: str, approx: bool = False, with_duplicate
         *(["p.distinct"] if approx else ["p.min_value", "p.max_value"]),
     )
     if approx:
-        return out.withColumnRenamed("distinct", "distinct_values_approx")
+        return _exact_if_few(df, out.withColumnRenamed("distinct", "distinct_values_approx"))
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").cast("string").alias("value"))
         for f in fields])).alias("x")).select("x.column_name", "x.value").where(F.col("value").isNotNull())

@@ -135,7 +135,8 @@ def _greedy_timing(tolerance: int):
     return run
 
 
-TIMING_BUCKETS = 64
+#: Entries matched by one pandas call; more entries make more calls, not larger ones.
+TIMING_ROWS = 20_000
 
 
 def _pooled(books: DataFrame, stmts: DataFrame) -> DataFrame:
@@ -191,7 +192,8 @@ def timing_pairs(books: DataFrame, stmts: DataFrame, exact: DataFrame, tolerance
         F.max(F.when(F.col("side") == "s", F.col("id"))).alias("line_id")).select("entity_id", "row_id", "line_id")
     # Larger components run the greedy in pandas, many components per call.
     multi = comp.join(sides.where("nb > 0 AND ns > 0 AND (nb > 1 OR ns > 1)"), keys, "left_semi")
-    bucket = F.pmod(F.xxhash64("entity_id", "amount", "comp"), F.lit(TIMING_BUCKETS))
+    buckets = multi.count() // TIMING_ROWS + 8
+    bucket = F.pmod(F.xxhash64("entity_id", "amount", "comp"), F.lit(buckets))
     multi_pairs = multi.select("entity_id", "amount", "comp", "side", "id", "d", bucket.alias("bucket")).groupBy(
         "bucket").applyInPandas(_greedy_timing(tolerance_days), PAIR_SCHEMA)
     pairs = single_pairs.unionByName(multi_pairs)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from ledgerlake.functions.columns import is_formula_text, sanitize_text
+from ledgerlake.operators import statements as st
 from ledgerlake.operators.profiling import profile, value_counts as _value_counts
-from ledgerlake.plans.common import Job
+from ledgerlake.plans import controls, planning, recon, statements
+from ledgerlake.plans.common import Job, write_version
 
 PROFILED = ["ledger_lines", "chart_accounts", "opening_balances", "bank_lines"]
 DATASET_TABLES = ["ledger_lines", "chart_accounts", "opening_balances", "bank_lines", "budget_lines", "open_items",
@@ -54,38 +59,56 @@ def sanitize_export(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sanitized(df: DataFrame) -> DataFrame:
-    """Every string column with formula-like text neutralised."""
-    return df.select(*[sanitize_text(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType)
-                       else F.col(f.name) for f in df.schema.fields])
+    """``df`` as a spreadsheet can hold it: lists joined to text, formula-like text neutralised."""
+    def cell(f):
+        text = F.array_join(f.name, "; ") if isinstance(f.dataType, ArrayType) else F.col(f.name)
+        return (sanitize_text(text) if isinstance(f.dataType, (ArrayType, StringType)) else text).alias(f.name)
+
+    return df.select(*[cell(f) for f in df.schema.fields])
 
 
 def export_reports(spark: SparkSession, base: str) -> DataFrame:
-    """Write every statement and control result as CSV files per entity and
-    fiscal year (text neutralised for spreadsheets); returns the manifest:
-    report, entity_id, fiscal_year, rows."""
-    from ledgerlake.operators import statements as st
-    from ledgerlake.plans.statements import StatementInputs
+    """Writes every result table as CSV files per entity and fiscal year.
+
+    Returns what was written: report, entity_id, fiscal_year, rows.  Reports
+    over the whole span have no fiscal year.  Each run writes a new folder.
+    """
     from ledgerlake.operators.insights import ranked_insights, wide_figures
 
-    inp = StatementInputs(spark, base)
+    inp = statements.StatementInputs(spark, base)
     job = inp.job
+    # The ledger is scanned once for all statements.
+    tb = write_version(inp.tb, job.out("exports_input/trial_balance"), ["fiscal_year"])
+    ctb = st.classified_tb(tb, inp.classified)
+    fig = st.statement_figures(ctb)
     has_opening = job.t.opening_balances.select("entity_id").distinct().withColumn("has_opening", F.lit(True))
     reports = {
-        "trial_balance": inp.tb,
-        "profit_loss": st.profit_loss_lines(inp.ctb, inp.fig),
-        "balance_sheet": st.balance_sheet_lines(inp.ctb, inp.fig),
-        "cash_flow": st.cash_flow_metrics(inp.fig),
-        "ratios": st.ratios(inp.fig),
-        "working_capital": st.working_capital(inp.fig),
-        "insights": ranked_insights(wide_figures(inp.fig, has_opening)),
+        "trial_balance": tb,
+        "profit_loss": st.profit_loss_lines(ctb, fig),
+        "balance_sheet": st.balance_sheet_lines(ctb, fig),
+        "cash_flow": st.cash_flow_metrics(fig),
+        "ratios": st.ratios(fig),
+        "working_capital": st.working_capital(fig),
+        "ar_ap_summary": st.ar_ap_summary(fig),
+        "insights": ranked_insights(wide_figures(fig, has_opening)),
+        "budget_vs_actual": planning.budget_vs_actual(spark, base),
+        "scenarios": planning.scenarios(spark, base),
+        "close_checklist": planning.close_checklist(spark, base),
+        "monthly_series": planning.monthly_series(spark, base),
+        "forecast": planning.forecast_sma(spark, base),
+        "ageing": planning.ageing(spark, base),
+        "controls": controls.control_summary(spark, base),
+        "bank_reconciliation": recon.recon_statement(spark, base),
     }
+    run = job.out(f"exports/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
     manifests = []
     for name, df in reports.items():
-        path = job.out(f"exports/{name}")
-        (sanitized(df).repartition("entity_id", "fiscal_year").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").option("header", True)
-         .partitionBy("entity_id", "fiscal_year").csv(path))
-        manifests.append(spark.read.option("header", True).csv(path).groupBy("entity_id", "fiscal_year").agg(
-            F.count(F.lit(1)).alias("rows")).withColumn("report", F.lit(name)))
-    return _union(manifests).select("report", F.col("entity_id").cast("bigint"), F.col("fiscal_year").cast("int"),
-                                    F.col("rows").cast("bigint"))
+        keys = [k for k in ("entity_id", "fiscal_year") if k in df.columns]
+        sanitized(df).repartition(*keys).write.option("header", True).option("escape", '"').partitionBy(*keys).csv(f"{run}/{name}")
+        columns = ", ".join([f"`{c}` string" for c in df.columns if c not in keys] + [f"{k} bigint" for k in keys])
+        # Quoted cells may hold line breaks.
+        rows = spark.read.schema(columns).option("header", True).option("multiLine", True).option("escape", '"').csv(f"{run}/{name}")
+        year = F.col("fiscal_year") if "fiscal_year" in keys else F.lit(None)
+        manifests.append(rows.groupBy(F.col("entity_id").cast("bigint").alias("entity_id"), year.cast("int").alias("fiscal_year")).agg(
+            F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "entity_id", "fiscal_year", "rows"))
+    return _union(manifests)
