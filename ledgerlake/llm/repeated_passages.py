@@ -8,8 +8,9 @@
 3. The matches of a pair of documents are chained: a chain runs forward in both
    documents and pays for gaps and shifts.  The best chain ending at each match
    comes from a Fenwick tree of prefix maxima.
-4. Chains are aligned word by word, extended at both ends while the words
-   agree, and kept if at least 0.8 of their words do.
+4. Chains are aligned word by word and extended at both ends while the words
+   agree.  Of each chain the longest parts are kept in which at least 0.8 of the
+   words agree, so unlike text between two passages takes neither away.
 
 Neighbours in the sorted order may change within a passage, when some document
 holds a part of it; so the chains of a document are joined where they touch,
@@ -128,24 +129,56 @@ def alike(x: np.ndarray, y: np.ndarray) -> int:
     return agreeing(x, y) if len(x) and len(y) else 0
 
 
-def aligned(x: np.ndarray, y: np.ndarray, anchors: list[tuple[int, int, int]]) -> tuple[int, int, int, int, int]:
-    """Ends of the passage in both documents and the number of agreeing words.
-
-    ``anchors`` are the stretches of one chain.  They and the gaps between them
-    are aligned; beyond the outer ones words are taken while they agree.
-    """
-    a, b, _ = anchors[0]
-    n = min(a, b)
-    ahead = np.flatnonzero(x[a - n : a][::-1] != y[b - n : b][::-1])
-    ahead = int(ahead[0]) if len(ahead) else n
-    same, at, bt = ahead, a, b
+def equal_runs(x: np.ndarray, y: np.ndarray, anchors: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The parts of a chain's stretches in which every word agrees, the outer two as long as the texts allow."""
+    runs = []
     for i, j, size in anchors:
-        same += alike(x[at:i], y[bt:j]) + alike(x[i : i + size], y[j : j + size])
-        at, bt = i + size, j + size
-    n = min(len(x) - at, len(y) - bt)
-    more = np.flatnonzero(x[at : at + n] != y[bt : bt + n])
-    more = int(more[0]) if len(more) else n
-    return a - ahead, at + more, b - ahead, bt + more, same + more
+        edge = np.flatnonzero(np.diff(np.concatenate(([False], x[i : i + size] == y[j : j + size], [False]))))
+        runs += [(i + int(k), j + int(k), int(end - k)) for k, end in zip(edge[::2], edge[1::2], strict=True)]
+    if runs:
+        i, j, size = runs[0]
+        ahead = agreeing_start(x[:i][::-1], y[:j][::-1])
+        runs[0] = i - ahead, j - ahead, size + ahead
+        i, j, size = runs[-1]
+        runs[-1] = i, j, size + agreeing_start(x[i + size :], y[j + size :])
+    return runs
+
+
+def agreeing_start(x: np.ndarray, y: np.ndarray) -> int:
+    """Number of words up to the first that differs."""
+    n, at, step = min(len(x), len(y)), 0, 32
+    while at < n:
+        other = np.flatnonzero(x[at : min(n, at + step)] != y[at : min(n, at + step)])
+        if len(other):
+            return at + int(other[0])
+        at, step = at + step, 2 * step
+    return n
+
+
+def aligned(x: np.ndarray, y: np.ndarray, anchors: list[tuple[int, int, int]], similarity: float) -> list[tuple[int, int, int, int, float]]:
+    """Passages along one chain: their ends in both documents and the part of their words that agrees.
+
+    ``anchors`` are the stretches of the chain.  A passage reaches from one run
+    of equal words to another; all that agree well enough and lie in no longer
+    one are given.  So a chain that fails as a whole still gives its good parts.
+    """
+    runs = equal_runs(x, y, anchors)
+    if not runs:
+        return []
+    i, j, size = np.array(runs).T
+    to_i, to_j = i + size, j + size
+    between = [alike(x[a:b], y[c:d]) for a, b, c, d in zip(to_i[:-1], i[1:], to_j[:-1], j[1:], strict=True)]
+    before = np.concatenate(([0], np.cumsum(size[:-1] + np.array(between, np.int64))))
+    out, reached = [], -1
+    for k in range(len(runs)):
+        share = (before[k:] + size[k:] - before[k]) / np.maximum(to_i[k:] - i[k], to_j[k:] - j[k])
+        last = int(np.flatnonzero(share >= similarity)[-1])
+        if k + last > reached:
+            reached = k + last
+            out.append((int(i[k]), int(to_i[reached]), int(j[k]), int(to_j[reached]), float(share[last])))
+        if reached == len(runs) - 1:
+            break
+    return out
 
 
 def by_runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
@@ -289,9 +322,9 @@ def repeated_passages(docs: DataFrame, how: Passages | None = None, id_col: str
                 steps = list(zip(anchors[::3], anchors[1::3], anchors[2::3], strict=True))
                 if steps[-1][0] + steps[-1][2] > len(x) or steps[-1][1] + steps[-1][2] > len(y):
                     continue  # two texts under one id
-                from_a, to_a, from_b, to_b, same = aligned(x, y, steps)
-                similarity = same / max(to_a - from_a, to_b - from_b)
-                if similarity >= how.similarity:
+                for from_a, to_a, from_b, to_b, similarity in aligned(x, y, steps, how.similarity):
+                    if max(to_a - from_a, to_b - from_b) < how.piece:
+                        continue
                     out += [(a, from_a, to_a, False, b, similarity), (b, from_b, to_b, True, a, similarity)]
             columns = list(zip(*out, strict=True)) or [[]] * 6
             kinds = (pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.float64())

@@ -58,6 +58,18 @@ def test_a_partial_copy_between_does_not_hide_a_passage(spark):
     assert {r.doc_id for r in repeated_passages(docs).collect()} == {1, 3, 5}
 
 
+def spans(spark, *texts):
+    """(document, start, end, is copy) of all passages in texts numbered from 0."""
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    return {(r.doc_id, r.start_word, r.end_word, r.is_copy) for r in repeated_passages(docs).collect()}
+
+
+def test_unlike_text_between_two_passages_hides_neither(spark):
+    rng = random.Random(4)
+    header, footer = made_up(rng, 55), made_up(rng, 25)
+    assert spans(spark, header + made_up(rng, 35) + footer, header + made_up(rng, 35) + footer) == {(0, 0, 55, False), (1, 0, 55, True)}
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert repeated_passages(docs, Passages(words=20)).count() == 0
