@@ -8,8 +8,8 @@
 3. The matches of a pair of documents are chained: a chain runs forward in both
    documents and pays for gaps and shifts.  The best chain ending at each match
    comes from a Fenwick tree of prefix maxima.
-4. Chains are aligned word by word and extended at both ends while the words
-   agree.  Of each chain the longest parts are kept in which at least 0.8 of the
+4. Chains are aligned word by word and extended at both ends, across small
+   edits too.  Of each chain the longest parts are kept in which at least 0.8 of the
    words agree, so unlike text between two passages takes neither away.
 
 Neighbours in the sorted order may change within a passage, when some document
@@ -130,20 +130,43 @@ def alike(x: np.ndarray, y: np.ndarray) -> int:
 
 
 def equal_runs(x: np.ndarray, y: np.ndarray, anchors: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """The parts of a chain's stretches in which every word agrees, the outer two as long as the texts allow."""
+    """The parts of a chain's stretches in which every word agrees, and those that follow at both ends."""
     runs = []
     for i, j, size in anchors:
         edge = np.flatnonzero(np.diff(np.concatenate(([False], x[i : i + size] == y[j : j + size], [False]))))
         runs += [(i + int(k), j + int(k), int(end - k)) for k, end in zip(edge[::2], edge[1::2], strict=True)]
     if runs:
-        i, j, size = runs[0]
-        ahead = agreeing_start(x[:i][::-1], y[:j][::-1])
-        runs[0] = i - ahead, j - ahead, size + ahead
+        i, j, _ = runs[0]
+        ahead = [(i - p - n, j - q - n, n) for p, q, n in onward(x[:i][::-1], y[:j][::-1])]
         i, j, size = runs[-1]
-        runs[-1] = i, j, size + agreeing_start(x[i + size :], y[j + size :])
+        runs = ahead[::-1] + runs + [(i + size + p, j + size + q, n) for p, q, n in onward(x[i + size :], y[j + size :])]
     return runs
 
 
+#: Words that an edit at the end of a passage takes up in both texts.
+EDITS = sorted(((p, q) for p in range(4) for q in range(4) if p or q), key=max)
+
+
+def onward(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
+    """Runs (place in x, place in y, words) in which two texts go on to agree.
+
+    An edit is crossed if at least as many words agree behind it as it takes up.
+    """
+    n = agreeing_start(x, y)
+    runs, i, j = [(0, 0, n)] if n else [], n, n
+    while True:
+        best = (-1, 0, 0, 0)
+        for p, q in EDITS:
+            if i + p < len(x) and j + q < len(y) and x[i + p] == y[j + q]:
+                n = agreeing_start(x[i + p :], y[j + q :])
+                if n - max(p, q) > best[0]:
+                    best = n - max(p, q), i + p, j + q, n
+        if best[0] < 0:
+            return runs
+        runs.append(best[1:])
+        i, j = best[1] + best[3], best[2] + best[3]
+
+
 def agreeing_start(x: np.ndarray, y: np.ndarray) -> int:
     """Number of words up to the first that differs."""
     n, at, step = min(len(x), len(y)), 0, 32

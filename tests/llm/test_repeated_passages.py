@@ -70,6 +70,15 @@ def test_unlike_text_between_two_passages_hides_neither(spark):
     assert spans(spark, header + made_up(rng, 35) + footer, header + made_up(rng, 35) + footer) == {(0, 0, 55, False), (1, 0, 55, True)}
 
 
+def test_edits_near_the_ends_do_not_shorten_a_passage(spark):
+    rng = random.Random(5)
+    passage = made_up(rng, 52)
+    edited = passage[:3] + ["other"] + passage[4:]
+    assert spans(spark, passage + made_up(rng, 60), edited + made_up(rng, 60)) == {(0, 0, 52, False), (1, 0, 52, True)}
+    edited = passage[:47] + ["one", "more"] + passage[47:]
+    assert spans(spark, made_up(rng, 60) + passage, made_up(rng, 60) + edited) == {(0, 60, 112, False), (1, 60, 114, True)}
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert repeated_passages(docs, Passages(words=20)).count() == 0
