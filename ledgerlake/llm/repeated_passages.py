@@ -6,8 +6,8 @@
    in the next document.  Matches grow with the number of seeds, never with its
    square, even if a third of all documents holds the passage.
 3. The matches of a pair of documents are chained: a chain runs forward in both
-   documents and pays for gaps and shifts.  The best chain ending at each match
-   comes from a Fenwick tree of prefix maxima.
+   documents and pays for gaps and shifts.  Each match continues the best chain
+   that ends shortly before it.
 4. Chains are aligned word by word and extended at both ends, across small
    edits too.  Of each chain the longest parts are kept in which at least 0.8 of the
    words agree, so unlike text between two passages takes neither away.
@@ -71,35 +71,22 @@ def chain(a: np.ndarray, b: np.ndarray, size: np.ndarray, gap: int) -> list[list
     """Chains of matched stretches (a, b, size), each rising in both documents.
 
     A stretch adds its words; joining it to an earlier one costs a tenth of a
-    word for each word between them in either document.  With that cost the
-    best earlier stretch has the largest score plus a tenth of the sum of its
-    ends, so one Fenwick tree over b answers all questions.  Chains are taken
-    apart where a gap exceeds ``gap``.
+    word for each word between them in either document.  Only stretches that
+    end at most ``gap`` words before it in both documents can be joined.  A
+    word of b begins few matches, so few stretches end within that distance.
     """
-    order = np.lexsort((b, a))
-    places = np.unique(b + size)
-    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(places) + 1)
-    score, back = [0.0] * len(a), [-1] * len(a)
-    waiting = sorted(order.tolist(), key=lambda i: a[i] + size[i])
-    filed = 0
-    for i in order.tolist():
-        while filed < len(waiting) and a[waiting[filed]] + size[waiting[filed]] <= a[i]:
-            j = waiting[filed]
-            worth = (score[j] + 0.1 * float(a[j] + b[j] + 2 * size[j]), j)
-            k = int(np.searchsorted(places, b[j] + size[j])) + 1
-            while k <= len(places):
-                tree[k] = max(tree[k], worth)
-                k += k & -k
-            filed += 1
-        k, best = int(np.searchsorted(places, b[i], side="right")), (-np.inf, -1)
-        while k:
-            best = max(best, tree[k])
-            k -= k & -k
-        joined = best[0] - 0.1 * float(a[i] + b[i])
-        j = best[1]
-        if joined > 0 and max(a[i] - a[j] - size[j], b[i] - b[j] - size[j]) <= gap:
-            back[i] = j
-        score[i] = float(size[i]) + max(0.0, joined if back[i] >= 0 else 0.0)
+    ends = np.argsort(b + size, kind="stable")
+    to_a, to_b = (a + size)[ends], (b + size)[ends]
+    first, last = np.searchsorted(to_b, b - gap), np.searchsorted(to_b, b, side="right")
+    score, back = np.zeros(len(a)), [-1] * len(a)
+    for i in np.argsort(b, kind="stable").tolist():
+        score[i] = size[i]
+        near = slice(first[i], last[i])
+        apart = a[i] - to_a[near]
+        joined = np.where((apart >= 0) & (apart <= gap), score[ends[near]] - 0.1 * (apart + b[i] - to_b[near]), 0.0)
+        if len(joined) and joined.max() > 0:
+            back[i] = int(ends[near][joined.argmax()])
+            score[i] += joined.max()
     out, used = [], set()
     for i in sorted(range(len(a)), key=lambda i: -score[i]):
         path = []

@@ -79,6 +79,15 @@ def test_edits_near_the_ends_do_not_shorten_a_passage(spark):
     assert spans(spark, made_up(rng, 60) + passage, made_up(rng, 60) + edited) == {(0, 60, 112, False), (1, 60, 114, True)}
 
 
+def test_a_long_passage_far_away_does_not_part_a_near_one(spark):
+    rng = random.Random(6)
+    long, passage = made_up(rng, 300), made_up(rng, 80)
+    edited = passage[:40] + ["inserted"] + passage[40:]
+    far = (np.array([0, 400, 440]), np.array([0, 400, 441]), np.array([300, 40, 40]))
+    assert sorted(chain(*far, 40)) == [[0], [1, 2]]
+    assert spans(spark, long + made_up(rng, 100) + passage, long + made_up(rng, 100) + edited) == {(0, 0, 300, False), (0, 400, 480, False), (1, 0, 300, True), (1, 400, 481, True)}
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert repeated_passages(docs, Passages(words=20)).count() == 0
