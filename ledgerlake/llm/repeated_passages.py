@@ -2,9 +2,13 @@
 
 1. Seeds: of every few consecutive five-word windows the one with the smallest
    hash is a seed, so two documents that share a stretch of words share seeds.
-2. Seeds are sorted by hash and document; each is matched with the same seed
-   in the next document.  Matches grow with the number of seeds, never with its
-   square, even if a third of all documents holds the passage.
+   Windows of fifteen words give seeds of their own.
+2. Seeds are sorted by hash and document; each place of a seed is matched with
+   the document before it that has the same seed.  Matches grow with the number
+   of seeds, never with its square, even if a third of all documents holds the
+   passage.  Documents between two copies may hold short phrases of them and
+   draw the short seeds away; a document that draws a long seed away shares a
+   piece long enough to count.
 3. The matches of a pair of documents are chained: a chain runs forward in both
    documents and pays for gaps and shifts.  Each match continues the best chain
    that ends shortly before it.
@@ -36,9 +40,9 @@ from ledgerlake.llm.words import WordReader, inside, shingles
 class Passages:
     """``words`` is the shortest passage, ``similarity`` the least part of aligned words that agree.
 
-    A seed is chosen among eight windows of ``seed`` words.  A gap between
-    chained seeds spans up to ``gap`` words.  Chains under ``piece`` words say
-    nothing.
+    A seed is chosen among eight windows of ``seed`` words, a long one among
+    eight of ``piece`` words.  A gap between chained seeds spans up to ``gap``
+    words.  Chains under ``piece`` words say nothing.
     """
 
     words: int = 50
@@ -49,22 +53,24 @@ class Passages:
 
 
 def seeds_of(reader: WordReader, texts: pa.Array, how: Passages) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per block: hash, row and word number of each seed.
+    """Per block and length of window: hash, row and word number of each seed.
 
     Every eight consecutive windows within a text have their smallest among the
-    seeds, so texts that share 12 words in a row share a seed.
+    seeds, so texts that share 12 words in a row share a seed, and those that
+    share 22 a long one.  The last bit of a hash tells long seeds from short.
     """
-    for b in reader.blocks(texts):
-        h = shingles(reader.hashes(b), how.seed)
+    for b, long in ((b, long) for b in reader.blocks(texts) for long in (0, 1)):
+        words = how.piece if long else how.seed
+        h = shingles(reader.hashes(b), words)
         if len(h) < 8:
             continue
         least = np.minimum(h[:-1], h[1:])
         least = np.minimum(least[:-2], least[2:])
         least = np.minimum(least[:-4], least[4:])
-        fresh = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])) & inside(b.first, how.seed + 7))
+        fresh = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])) & inside(b.first, words + 7))
         chosen = np.unique(np.concatenate([fresh[h[fresh + k] == least[fresh]] + k for k in range(8)]))
         text = np.searchsorted(b.first, chosen, side="right") - 1
-        yield h[chosen], b.row + text, chosen - b.first[text]
+        yield h[chosen] & ~np.uint64(1) | np.uint64(long), b.row + text, chosen - b.first[text]
 
 
 def chain(a: np.ndarray, b: np.ndarray, size: np.ndarray, gap: int) -> list[list[int]]:
@@ -218,11 +224,11 @@ def by_runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
 
 
 def matches(docs: DataFrame, how: Passages) -> DataFrame:
-    """``a, b, at_a, at_b``: each seed of document b with the same seed of the document before it.
+    """``a, b, at_a, at_b, words``: each place of a seed in document b with the same seed in the document before it.
 
     The seeds are sorted over all partitions, so a seed that a third of the
-    documents hold fills many of them.  The first and last row of each
-    partition are matched in a second, small step.
+    documents hold fills many of them.  The first document and the last row of
+    each partition are matched in a second, small step.
     """
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,33 +238,40 @@ def matches(docs: DataFrame, how: Passages) -> DataFrame:
             for h, row, at in seeds_of(reader, batch.column(1), how):
                 yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(ids[row]), pa.array(at.astype(np.int32))], ["seed", "doc", "at"])
 
-    def rows(a, b, at_a, at_b, seed=None):
-        seed = pa.nulls(len(a), pa.int64()) if seed is None else pa.array([seed], pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(at_a, pa.int32()), pa.array(at_b, pa.int32()), seed], ["a", "b", "at_a", "at_b", "seed"])
+    def rows(a, b, at_a, at_b, seed, edge=False):
+        words = np.where(seed & 1, how.piece, how.seed)
+        columns = [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(at_a, pa.int32()), pa.array(at_b, pa.int32()), pa.array(words, pa.int32()), pa.array(seed, pa.int64(), mask=np.full(len(seed), not edge))]
+        return pa.RecordBatch.from_arrays(columns, ["a", "b", "at_a", "at_b", "words", "seed"])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
-        for batch in batches:
-            columns = [c.to_numpy() for c in batch.columns]
-            if not len(batch):
-                continue
-            if before is None:
-                yield rows([columns[1][0]], [None], [columns[2][0]], [None], int(columns[0][0]))
-            else:
-                columns = [np.concatenate(([x], y)) for x, y in zip(before, columns, strict=True)]
+        for table in by_runs(batches, 2):
+            columns = [c.to_numpy() for c in table.columns]
+            if before is not None:
+                columns = [np.concatenate((x, y)) for x, y in zip(before, columns, strict=True)]
             seed, doc, at = columns
-            before = seed[-1], doc[-1], at[-1]
-            i = np.flatnonzero((seed[1:] == seed[:-1]) & (doc[1:] != doc[:-1]))
-            yield rows(doc[i], doc[i + 1], at[i], at[i + 1])
+            opens = np.flatnonzero(np.concatenate(([True], (seed[1:] != seed[:-1]) | (doc[1:] != doc[:-1]))))
+            size = np.diff(np.append(opens, len(seed)))
+            if before is None:
+                # Edges have 0 for the first document's places and 1 for the last row in at_b.
+                n = size[0]
+                yield rows(doc[:n], [None] * n, at[:n], np.zeros(n, np.int32), seed[:n], True)
+            i = np.arange(size[0], len(seed))
+            j = np.repeat(opens[1:] - 1, size[1:])
+            same = seed[i] == seed[j]
+            i, j = i[same], j[same]
+            yield rows(doc[j], doc[i], at[j], at[i], seed[i])
+            before = seed[-1:], doc[-1:], at[-1:]
         if before is not None:
-            yield rows([before[1]], [None], [before[2]], [None], int(before[0]))
+            yield rows(before[1], [None], before[2], [1], before[0], True)
 
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = docs.mapInArrow(seeds, "seed long, doc long, at int").repartitionByRange(partitions, "seed", "doc").sortWithinPartitions("seed", "doc", "at")
-    found = written(placed.mapInArrow(neighbours, "a long, b long, at_a int, at_b int, seed long"))
-    before = Window.partitionBy("seed").orderBy("a", "at_a")
-    edges = found.where("seed is not null").select(F.lag("a").over(before).alias("a"), F.col("a").alias("b"), F.lag("at_a").over(before).alias("at_a"), F.col("at_a").alias("at_b")).where("a <> b")
-    return found.where("seed is null").drop("seed").union(edges)
+    found = written(placed.mapInArrow(neighbours, "a long, b long, at_a int, at_b int, words int, seed long"))
+    before = Window.partitionBy("seed").orderBy("a", "at_b", "at_a").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.last(F.when(F.col("at_b") == 1, F.struct("a", "at_a")), ignorenulls=True).over(before)
+    edges = found.where("seed is not null").withColumn("last", last).where("at_b = 0 and last.a <> a")
+    return found.where("seed is null").drop("seed").union(edges.select("last.a", F.col("a").alias("b"), "last.at_a", F.col("at_a").alias("at_b"), "words"))
 
 
 def chains(found: DataFrame, how: Passages) -> DataFrame:
@@ -266,12 +279,15 @@ def chains(found: DataFrame, how: Passages) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in by_runs(batches, 2):
-            a, b, at_a, at_b = (c.to_numpy().astype(np.int64) for c in table.columns)
+            a, b, at_a, at_b, words = (c.to_numpy().astype(np.int64) for c in table.columns)
             pair = np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])))
             # Matches on one diagonal, close together, are one stretch.
-            cut = np.flatnonzero(pair | np.concatenate(([True], (np.diff(at_b - at_a) != 0) | (np.diff(at_a) > how.seed + 8))))
+            line = pair | np.concatenate(([True], np.diff(at_b - at_a) != 0))
+            offset = np.cumsum(line) << 32
+            ends = np.maximum.accumulate(offset + at_a + words) - offset
+            cut = np.flatnonzero(line | np.concatenate(([True], at_a[1:] > ends[:-1] + 8)))
             last = np.concatenate((cut[1:], [len(a)])) - 1
-            size = at_a[last] - at_a[cut] + how.seed
+            size = ends[last] - at_a[cut]
             group = np.flatnonzero(pair[cut])
             alone = np.diff(np.append(group, len(cut))) == 1
             out = [(int(cut[g]), [g]) for g in group[alone & (size[group] >= how.piece)]]
@@ -284,7 +300,7 @@ def chains(found: DataFrame, how: Passages) -> DataFrame:
             first = np.array([i for i, _ in out], np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(a[first]), pa.array(b[first]), pa.array(anchors, pa.list_(pa.int32()))], ["a", "b", "anchors"])
 
-    return found.repartition("a", "b").sortWithinPartitions("a", "b", "at_a", "at_b").mapInArrow(run, "a long, b long, anchors array<int>")
+    return found.repartition("a", "b").sortWithinPartitions("a", "b", F.col("at_b") - F.col("at_a"), "at_a").mapInArrow(run, "a long, b long, anchors array<int>")
 
 
 #: Size of the bitmap that keeps documents without any chain out of the joins.

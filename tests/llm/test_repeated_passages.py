@@ -88,6 +88,21 @@ def test_a_long_passage_far_away_does_not_part_a_near_one(spark):
     assert spans(spark, long + made_up(rng, 100) + passage, long + made_up(rng, 100) + edited) == {(0, 0, 300, False), (0, 400, 480, False), (1, 0, 300, True), (1, 400, 481, True)}
 
 
+def test_short_phrases_between_two_copies_do_not_hide_them(spark):
+    rng = random.Random(7)
+    passage = made_up(rng, 60)
+    phrases = [made_up(rng, 30) + passage[k : k + 12] + made_up(rng, 30) for k in range(0, 49, 3)]
+    last = len(phrases) + 1
+    assert spans(spark, passage + made_up(rng, 30), *phrases, passage + made_up(rng, 30)) == {(0, 0, 60, False), (last, 0, 60, True)}
+
+
+def test_every_copy_within_a_document_is_found(spark):
+    rng = random.Random(8)
+    passage = made_up(rng, 60)
+    twice = passage + made_up(rng, 100) + passage
+    assert spans(spark, passage, twice, made_up(rng, 90)) == {(0, 0, 60, False), (1, 0, 60, True), (1, 160, 220, True)}
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert repeated_passages(docs, Passages(words=20)).count() == 0
