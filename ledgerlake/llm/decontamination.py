@@ -2,9 +2,11 @@
 
 Texts are turned into templates: a number, a name and a unit each become one
 typed placeholder, all other words stay, lower-cased and without punctuation.
+A capital that opens a sentence may or may not begin a name, so each text has
+two templates: one takes such words for plain words, the other for names.
 Windows of five template words are joined by hash with those of the benchmark
-items.  An item counts as found in a document when matching windows cover at
-least 0.8 of its template and the placeholders agree: along one alignment,
+items.  An item counts as found in a document when, in either template, matching
+windows cover at least 0.8 of it and the placeholders agree: along one alignment,
 equal values in the item stand for equal values in the document and different
 ones for different ones.
 """
@@ -44,12 +46,13 @@ class TemplateReader:
         units = self.reader.block(pa.array([" ".join(UNITS)], pa.large_string()))
         self.units = np.sort(self.reader.hashes(units))
 
-    def blocks(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per block: its first row, the texts' offsets in the template, the template, and slot values (0: no slot)."""
+    def blocks(self, texts: pa.Array) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per block and template: its first row, whether sentences may open with names, the texts' offsets in the template, the template, and slot values (0: no slot)."""
         for b in self.reader.blocks(texts):
-            yield b.row, *self.template(b)
+            for names_open in (False, True):
+                yield b.row, names_open, *self.template(b, names_open)
 
-    def template(self, b: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def template(self, b: Block, names_open: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         h = self.reader.hashes(b)
         n = len(h)
         if not n:
@@ -64,14 +67,14 @@ class TemplateReader:
         raw = np.append(b.raw, 0)
         one, two = raw[b.start], raw[b.start + 1]
         latin = (one == 0xC3) & (two >= 0x80) & (two <= 0x9E)
-        name = (((one >= 65) & (one < 91) & (two >= 97)) | latin) & ~opening & (b.end - b.start > 1)
+        name = (((one >= 65) & (one < 91) & (two >= 97)) | latin) & (names_open | ~opening) & (b.end - b.start > 1)
         near = np.minimum(np.searchsorted(self.units, h), len(self.units) - 1)
         after_number = np.concatenate(([False], number[:-1])) & ~fresh
         unit = (self.units[near] == h) & after_number
         # 3.5 and 1,000 are one number, Anna Maria one name
         gap = b.start - ahead
         joined = np.isin(b.data[np.maximum(b.start - 1, 0)], list(b".,")) & (gap == 1) & after_number & number
-        joined |= name & np.concatenate(([False], name[:-1])) & (gap == 1)
+        joined |= name & np.concatenate(([False], name[:-1])) & (gap == 1) & ~opening
         template = np.where(number, NUMBER, np.where(name, NAME, np.where(unit, UNIT, h)))
         keep = np.flatnonzero(~joined)
         value = np.add.reduceat(h * np.where(joined, np.uint64(31), np.uint64(1)), keep)
@@ -80,14 +83,14 @@ class TemplateReader:
 
 
 def windows(texts: DataFrame, id_col: str, text_col: str, n: int, known: np.ndarray | None = None) -> DataFrame:
-    """``id, at, size, h, slots`` for each window of n template words; with ``known`` only those whose bit is set there."""
+    """``id, names_open, at, size, h, slots`` for each window of n words of both templates; with ``known`` only those whose bit is set there."""
     shared = None if known is None else texts.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = TemplateReader()
         bits = None if shared is None else np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            for row, first, template, slots in reader.blocks(batch.column(1)):
+            for row, names_open, first, template, slots in reader.blocks(batch.column(1)):
                 h = shingles(template, n)
                 take = inside(first, n)
                 if bits is not None:
@@ -95,10 +98,10 @@ def windows(texts: DataFrame, id_col: str, text_col: str, n: int, known: np.ndar
                 take = np.flatnonzero(take)
                 text = np.searchsorted(first, take, side="right") - 1
                 values = pa.FixedSizeListArray.from_arrays(pa.array(slots[take[:, None] + np.arange(n)].reshape(-1).view(np.int64)), n).cast(pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + text)), pa.array((take - first[text]).astype(np.int32)), pa.array(np.diff(first)[text].astype(np.int32)), pa.array(h[take].view(np.int64)), values], ["id", "at", "size", "h", "slots"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + text)), pa.array(np.full(len(take), names_open)), pa.array((take - first[text]).astype(np.int32)), pa.array(np.diff(first)[text].astype(np.int32)), pa.array(h[take].view(np.int64)), values], ["id", "names_open", "at", "size", "h", "slots"])
 
     kind = texts.schema[id_col].dataType.simpleString()
-    return texts.select(id_col, text_col).where(F.col(id_col).isNotNull()).mapInArrow(run, f"id {kind}, at int, size int, h long, slots array<long>")
+    return texts.select(id_col, text_col).where(F.col(id_col).isNotNull()).mapInArrow(run, f"id {kind}, names_open boolean, at int, size int, h long, slots array<long>")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, n: int = 5, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -109,17 +112,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, n: i
     n template words are too short to be told from chance and are never found.
     Rows without an id and null texts give nothing; repeated rows count once.
     """
-    items = written(windows(benchmark, item_col, item_text_col, n).select(F.col("id").alias("item"), F.col("at").alias("item_at"), "size", "h", F.col("slots").alias("item_slots")).distinct())
+    items = written(windows(benchmark, item_col, item_text_col, n).select(F.col("id").alias("item"), "names_open", F.col("at").alias("item_at"), "size", "h", F.col("slots").alias("item_slots")).distinct())
     # At most BITMAP numbers reach the driver, however many items there are.
     held = items.select(F.col("h").bitwiseAND(BITMAP - 1).cast("int").alias("bit")).distinct().toPandas()["bit"].to_numpy()
     known = np.zeros(BITMAP, bool)
     known[held] = True
-    found = windows(docs, id_col, text_col, n, np.packbits(known)).drop("size").join(items, "h")
+    found = windows(docs, id_col, text_col, n, np.packbits(known)).drop("size").join(items, ["h", "names_open"])
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("i"), F.col("slots").alias("d")), lambda x: (x["i"] != 0) | (x["d"] != 0))
     # Along one alignment an item's place has one partner, so the sets are no longer than the item.
-    lines = found.groupBy("id", "item", "size", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+    lines = found.groupBy("id", "item", "names_open", "size", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
     one_to_one = (F.size(F.array_distinct("pairs.i")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.d")) == F.size("pairs"))
     same = F.forall("pairs", lambda x: x["i"] == x["d"])
-    whole = lines.where(one_to_one).groupBy("id", "item", "size").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("places")))).alias("places"), F.min(same).alias("same_values"))
+    whole = lines.where(one_to_one).groupBy("id", "item", "names_open", "size").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("places")))).alias("places"), F.min(same).alias("same_values"))
     covered = F.aggregate("places", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda a, x: F.struct((a["n"] + x + n - F.greatest(x, a["end"])).alias("n"), (x + n).alias("end")), lambda a: a["n"])
-    return whole.select(F.col("id").alias(id_col), F.col("item").alias(item_col), (covered / F.col("size")).alias("share"), "same_values").where(F.col("share") >= share)
+    either = whole.withColumn("share", covered / F.col("size")).where(F.col("share") >= share).groupBy("id", "item").agg(F.max("share").alias("share"), F.min("same_values").alias("same_values"))
+    return either.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "share", "same_values")

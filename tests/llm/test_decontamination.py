@@ -32,6 +32,14 @@ def test_exact_and_reparameterised_items_are_found(spark):
     assert contaminated(docs.limit(0), items).count() == 0
 
 
+def test_names_that_open_sentences_may_be_exchanged(spark):
+    # Made up for the test.
+    items = spark.createDataFrame([(1, "Anna has 3 apples. Ben has 4. How many do they have?")], "item_id long, text string")
+    texts = ["Maria has 5 apples. Tom has 7. How many do they have?", "Some words first. Maria has 5 apples. Maria has 7. How many do they have?", "Anna has 3 apples. Ben has 4. How many do they have?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.share, r.same_values) for r in contaminated(docs, items).collect()} == {(0, 1.0, False), (2, 1.0, True)}
+
+
 def test_copied_passages_equal_a_plain_search(spark, data_dir):
     base = f"{data_dir}/../sf0.01"
     docs, items = spark.read.parquet(f"{base}/documents.parquet"), spark.read.parquet(f"{base}/benchmark.parquet")
