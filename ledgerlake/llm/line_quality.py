@@ -6,7 +6,8 @@ by one of three rules:
 
 * punctuation: too many marks for the letters it has;
 * navigation: its words are separated by menu marks such as ``|``;
-* boilerplate: it holds a stock phrase of page furniture or licensing.
+* boilerplate: stock phrases of page furniture or licensing make up a good part
+  of its words.  One such phrase in a long paragraph says nothing about the rest.
 
 Documents that are very short or repeat themselves are rejected before that.
 """
@@ -35,7 +36,8 @@ BOILERPLATE = (
 
 @dataclass(frozen=True)
 class LineRules:
-    """Thresholds: ``marks`` is a line's punctuation per character of its words, ``menu`` its menu marks per word.
+    """Thresholds: ``marks`` is a line's punctuation per character of its words, ``menu`` its menu marks per word,
+    ``stock`` the part of its words in stock phrases from which it fails.
 
     Lines with fewer words than ``short`` are judged by their phrases only.
     ``lost`` is the part of its words that a document may lose.
@@ -43,6 +45,7 @@ class LineRules:
 
     marks: float = 0.15
     menu: float = 0.25
+    stock: float = 0.1
     short: int = 3
     lost: float = 0.5
     least_words: int = 10
@@ -83,12 +86,12 @@ class LineJudge:
     def failing(self, b: Block, open_: np.ndarray, words: np.ndarray) -> np.ndarray:
         of_line = lambda table: np.add.reduceat(table[b.data], open_, dtype=np.int64)
         fails = (words >= self.rules.short) & ((of_line(self.mark) > self.rules.marks * of_line(self.opens)) | (of_line(self.menu) > self.rules.menu * words))
-        lower = b.data.tobytes().lower()
+        lower, stock = b.data.tobytes().lower(), np.zeros(len(open_), np.int64)
         for phrase in BOILERPLATE:
             sought, at = phrase.encode(), -1
             while (at := lower.find(sought, at + 1)) >= 0:
-                fails[np.searchsorted(open_, at, side="right") - 1] = True
-        return fails
+                stock[np.searchsorted(open_, at, side="right") - 1] += len(phrase.split())
+        return fails | ((stock > 0) & (stock >= self.rules.stock * words))
 
     def repeated_lines(self, b: Block, open_: np.ndarray, close: np.ndarray, text: np.ndarray, words: np.ndarray) -> np.ndarray:
         full = words > 0

@@ -43,6 +43,14 @@ def test_failing_lines_go_and_poor_documents_with_them(spark):
     assert cleaned_documents(docs.limit(0)).count() == 0
 
 
+def test_a_stock_phrase_does_not_fail_a_long_line(spark):
+    # Made up for the test: an article in one line, and a footer.
+    words = " ".join(f"word{i}" for i in range(300))
+    article = f"{PROSE} The album was released under the title of its first song. {words}"
+    docs = spark.createDataFrame([(0, article), (1, f"{article}\nBy using this site you agree to our terms of use and privacy policy.")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in cleaned_documents(docs).collect()} == {0: article, 1: article}
+
+
 def test_labelled_good_documents_stay(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/../sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/../sf0.01/labels.parquet")
