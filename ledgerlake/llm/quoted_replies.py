@@ -3,8 +3,10 @@
 Lines that start with ``>`` are quoted; the number of marks is the level.  Runs
 of lines of one level are passages.  A quoted passage is linked to the earliest
 message of its conversation whose own words it repeats, compared by hash
-without regard to case and white space.  The passage with the fewest marks
-tells which message is answered.  Everything here is DataFrame functions.
+without regard to case and white space.  If it repeats no message or run of
+lines whole, its lines and paragraphs are looked up one by one, and it is linked
+to the message that holds most of its text, at least half.  The passage with the
+fewest marks tells which message is answered.  Everything here is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -32,10 +34,34 @@ def parsed(messages: DataFrame, text_col: str) -> DataFrame:
     return opens.withColumn("passages", F.expr(PASSAGES)).withColumn("own", own).drop("lines", "levels", "opens")
 
 
+def plain(words):
+    """``words`` without regard to case and white space."""
+    return F.trim(F.regexp_replace(F.lower(words), r"\s+", " "))
+
+
 def digest(words):
     """The hash under which a passage is looked up; null if it has no words."""
-    plain = F.trim(F.regexp_replace(F.lower(words), r"\s+", " "))
-    return F.when(plain != "", F.md5(plain))
+    return F.when(plain(words) != "", F.md5(plain(words)))
+
+
+def pieces(words):
+    """Rows of ``paragraph, hash, size``: the lines and the paragraphs of a passage."""
+    parts = lambda pattern, paragraph: F.transform(F.split(words, pattern), lambda x: F.struct(F.lit(paragraph).alias("paragraph"), digest(x).alias("hash"), F.length(plain(x)).alias("size")))
+    return F.inline(F.concat(parts("\n", False), parts(r"\n\s*\n", True)))
+
+
+def trimmed(said: DataFrame, first: DataFrame) -> DataFrame:
+    """``conv, turn, level, source``: quotations that repeat only a part of a message, with the message that holds most of them."""
+    quotes = said.where("p.level > 0").select("conv", "turn", "p.level", "p.words", digest(F.col("p.words")).alias("hash")).where("hash is not null")
+    open_ = quotes.join(first, ["conv", "hash"], "left").where("source is null or source >= turn")
+    sought = open_.select("conv", "turn", "level", F.col("hash").alias("quote"), F.length(plain("words")).alias("whole"), pieces(F.col("words"))).where("hash is not null").distinct()
+    held = said.where("p.level = 0").select("conv", "turn", pieces(F.col("p.words"))).where("hash is not null").select("conv", F.col("turn").alias("source"), "hash").distinct()
+    # A piece that many messages hold brings up only the first of them, so rows grow with the text, not with its square.
+    likely = sought.join(held.groupBy("conv", "hash").agg(F.min("source").alias("source")), ["conv", "hash"]).where("source < turn").select("conv", "turn", "level", "quote", "source").distinct()
+    shared = sought.join(likely, ["conv", "turn", "level", "quote"]).join(held, ["conv", "source", "hash"])
+    part = lambda paragraph: F.sum(F.when(F.col("paragraph") == paragraph, F.col("size")).otherwise(0))
+    found = shared.groupBy("conv", "turn", "level", "quote", "whole", "source").agg(F.greatest(part(False), part(True)).alias("found")).where("2 * found >= whole")
+    return found.groupBy("conv", "turn", "level", "quote").agg(F.max_by("source", F.struct("found", -F.col("source"))).alias("source")).drop("quote")
 
 
 def reply_order(messages: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
@@ -53,7 +79,8 @@ def reply_order(messages: DataFrame, conversation_col: str = "conv_id", turn_col
     # One row for each passage of a conversation, however often it was said.
     first = said.where("p.level = 0").select("conv", "turn", digest(F.col("p.words")).alias("hash")).union(whole).where("hash is not null").groupBy("conv", "hash").agg(F.min("turn").alias("source"))
     quoted = said.where("p.level > 0").select("conv", "turn", "p.level", digest(F.col("p.words")).alias("hash")).where("hash is not null").groupBy("conv", "hash", "turn").agg(F.min("level").alias("level"))
-    parents = quoted.join(first, ["conv", "hash"]).where("source < turn").groupBy("conv", "turn").agg(F.max_by("source", F.struct(-F.col("level"), "source")).alias("parent"))
+    linked = quoted.join(first, ["conv", "hash"]).where("source < turn").select("conv", "turn", "level", "source").union(trimmed(said, first))
+    parents = linked.groupBy("conv", "turn").agg(F.max_by("source", F.struct(-F.col("level"), "source")).alias("parent"))
     turns = rows.where("conv is not null and turn is not null").select("conv", "turn").distinct()
     # Each round doubles how far a message sees up its thread; those that see its start are done.
     root = F.col("parent").isNull()

@@ -23,6 +23,20 @@ def test_threads_are_put_in_reply_order(spark):
     assert [(r.parent_turn, r.text) for r in got if r.conv_id == 2] == [(None, "This quotes another conversation.")]
 
 
+def test_trimmed_quotes_find_their_message(spark):
+    # Made up for the test: replies that quote one line or paragraph of a longer message.
+    mail = [
+        (1, 0, "user", "Hello,\nthe roof of the shed leaks.\nThanks"),
+        (1, 1, "user", "Hello,\nwhen does the shop open?\n\nThe old key no longer\nfits the door.\nThanks"),
+        (1, 2, "assistant", "> when does the shop open?\nAt nine."),
+        (1, 3, "assistant", "> Hello,\n> when does the shop open?\nAt ten on Sundays."),
+        (1, 4, "assistant", "> the roof of the shed leaks.\n> Thanks\nWe send someone."),
+        (1, 5, "user", "> Hello,\n> this was written somewhere else entirely.\nWho wrote this?"),
+    ]
+    got = reply_order(spark.createDataFrame([(*r, 7) for r in mail], SCHEMA)).collect()
+    assert {r.turn: r.parent_turn for r in got} == {0: None, 1: None, 2: 1, 3: 1, 4: 0, 5: None}
+
+
 def test_long_chains_and_odd_rows(spark):
     chain = [(3, i, "user", (f"> message {i - 1}\n" if i else "") + f"message {i}") for i in range(40)]
     odd = [(None, 1, "user", "> a\nb"), (4, None, None, "x"), (5, 0, "user", None), (5, 1, "user", ""), (5, 1, "user", ""), (5, 2, "user", ">\n> \n>>"), (6, 0, "user", "word " * 20000)]
