@@ -128,6 +128,11 @@ def equal_runs(x: np.ndarray, y: np.ndarray, anchors: list[tuple[int, int, int]]
     for i, j, size in anchors:
         edge = np.flatnonzero(np.diff(np.concatenate(([False], x[i : i + size] == y[j : j + size], [False]))))
         runs += [(i + int(k), j + int(k), int(end - k)) for k, end in zip(edge[::2], edge[1::2], strict=True)]
+    for k in range(len(runs) - 1):
+        (i, j, size), (p, q, n) = runs[k : k + 2]
+        size += agreeing_start(x[i + size : p], y[j + size : q])
+        ahead = agreeing_start(x[i + size : p][::-1], y[j + size : q][::-1])
+        runs[k : k + 2] = [(i, j, size), (p - ahead, q - ahead, n + ahead)]
     if runs:
         i, j, _ = runs[0]
         ahead = [(i - p - n, j - q - n, n) for p, q, n in onward(x[:i][::-1], y[:j][::-1])]

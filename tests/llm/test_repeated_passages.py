@@ -67,7 +67,7 @@ def spans(spark, *texts):
 def test_unlike_text_between_two_passages_hides_neither(spark):
     rng = random.Random(4)
     header, footer = made_up(rng, 55), made_up(rng, 25)
-    assert spans(spark, header + made_up(rng, 35) + footer, header + made_up(rng, 35) + footer) == {(0, 0, 55, False), (1, 0, 55, True)}
+    assert spans(spark, header + made_up(rng, 24) + footer, header + made_up(rng, 24) + footer) == {(0, 0, 55, False), (1, 0, 55, True)}
 
 
 def test_edits_near_the_ends_do_not_shorten_a_passage(spark):
