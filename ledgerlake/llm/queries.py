@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe_codec, class_model, decontamination, language_id, line_quality, repeated_passages, simhash, token_store, toxicity
+from ledgerlake.llm import bpe_codec, class_model, decontamination, filter_audit, language_id, line_quality, mixing, repeated_passages, simhash, token_alignment, token_store, toxicity
 from ledgerlake.llm.folds import fold
-from ledgerlake.llm.scratch import shared_folder
+from ledgerlake.llm.scratch import shared_folder, written
 from ledgerlake.llm.tokenizer_files import read_tokenizer
+from ledgerlake.operators.numbering import numbered
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -77,3 +78,27 @@ def stored_tokens(spark: SparkSession, base: str) -> DataFrame:
     path = shared_folder(spark)
     token_store.write_tokens(table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
     return token_store.read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Words that a mix half as large again as the corpus takes of each document; no source is repeated more than twice."""
+    sizes = written(mixing.document_sizes(table(spark, base, "documents")))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = numbered(sources, [F.col("source").asc_nulls_last()], "place", shared_folder(spark))
+    weights = F.element_at(F.array(*map(F.lit, (5, 2, 1))), ((F.col("place") - 1) % 3 + 1).cast("int"))
+    sources = written(sources.select("source", "source_size", weights.alias("weight")))
+    total = sources.agg(F.sum("source_size")).first()[0] or 0
+    return mixing.take(sizes, mixing.water_filled(sources, 1.5 * total, epochs=2)).withColumnRenamed("id", "doc_id")
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        pieces = f.read()
+    index = written(token_alignment.link_index(table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"), pieces))
+    return token_alignment.document_links(index, token_alignment.pair_counts(index, pieces), pieces).withColumnRenamed("id", "doc_id")
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What each of five text filters removes in every order of them, by source."""
+    return filter_audit.audit(table(spark, base, "documents"), table(spark, base, "labels"))

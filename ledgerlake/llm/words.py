@@ -141,3 +141,10 @@ def gathered(values: np.ndarray, begin: np.ndarray, count: np.ndarray) -> np.nda
     where = np.arange(total, dtype=np.int64)
     where += np.repeat(begin - np.concatenate(([0], np.cumsum(count)[:-1])) if len(count) else begin, count)
     return values[where]
+
+
+def after_solid(data: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8 text, whether the character before it is surely no white space of any kind."""
+    lead = np.concatenate((np.zeros(4, np.uint8), data))
+    one, two, three, four = (lead[4 - k : 4 - k + len(data)] for k in (1, 2, 3, 4))
+    return ((one > 32) & (one < 127)) | ((one >= 128) & (((two >= 0xC3) & (two < 0xE0)) | ((three >= 0xE4) & (three < 0xF0)) | (four >= 0xF0)))
