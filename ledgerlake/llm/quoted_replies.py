@@ -51,17 +51,27 @@ def pieces(words):
 
 
 def trimmed(said: DataFrame, first: DataFrame) -> DataFrame:
-    """``conv, turn, level, source``: quotations that repeat only a part of a message, with the message that holds most of them."""
+    """``conv, turn, level, source``: quotations that repeat only a part of a message, with the message that holds most of them.
+
+    Messages are sought by a quotation's rarest pieces: as many of them as it
+    takes for every message with half of the quotation to hold at least one.
+    Quotations of equal words are sought once, and of the messages that hold
+    equally much of them only the earliest is kept.
+    """
     quotes = said.where("p.level > 0").select("conv", "turn", "p.level", "p.words", digest(F.col("p.words")).alias("hash")).where("hash is not null")
-    open_ = quotes.join(first, ["conv", "hash"], "left").where("source is null or source >= turn")
-    sought = open_.select("conv", "turn", "level", F.col("hash").alias("quote"), F.length(plain("words")).alias("whole"), pieces(F.col("words"))).where("hash is not null").distinct()
+    open_ = quotes.join(first, ["conv", "hash"], "left").where("source is null or source >= turn").select("conv", "turn", "level", F.md5("words").alias("quote"), "words")
+    sought = open_.select("conv", "quote", "words").distinct().select("conv", "quote", F.length(plain(F.col("words"))).alias("whole"), pieces(F.col("words"))).where("hash is not null").distinct()
     held = said.where("p.level = 0").select("conv", "turn", pieces(F.col("p.words"))).where("hash is not null").select("conv", F.col("turn").alias("source"), "hash").distinct()
-    # A piece that many messages hold brings up only the first of them, so rows grow with the text, not with its square.
-    likely = sought.join(held.groupBy("conv", "hash").agg(F.min("source").alias("source")), ["conv", "hash"]).where("source < turn").select("conv", "turn", "level", "quote", "source").distinct()
-    shared = sought.join(likely, ["conv", "turn", "level", "quote"]).join(held, ["conv", "source", "hash"])
+    known = sought.join(held.groupBy("conv", "hash").agg(F.count("*").alias("holders")), ["conv", "hash"])
+    kind = Window.partitionBy("conv", "quote", "paragraph")
+    left = F.sum("size").over(kind.orderBy(F.desc("holders"), "hash").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rare = known.withColumn("left", left).where("2 * left >= whole").select("conv", "quote", "hash")
+    likely = rare.join(held, ["conv", "hash"]).select("conv", "quote", "source").distinct()
+    shared = known.join(likely, ["conv", "quote"]).join(held, ["conv", "source", "hash"])
     part = lambda paragraph: F.sum(F.when(F.col("paragraph") == paragraph, F.col("size")).otherwise(0))
-    found = shared.groupBy("conv", "turn", "level", "quote", "whole", "source").agg(F.greatest(part(False), part(True)).alias("found")).where("2 * found >= whole")
-    return found.groupBy("conv", "turn", "level", "quote").agg(F.max_by("source", F.struct("found", -F.col("source"))).alias("source")).drop("quote")
+    found = shared.groupBy("conv", "quote", "whole", "source").agg(F.greatest(part(False), part(True)).alias("found")).where("2 * found >= whole")
+    earliest = found.groupBy("conv", "quote", "found").agg(F.min("source").alias("source"))
+    return open_.drop("words").join(earliest, ["conv", "quote"]).where("source < turn").groupBy("conv", "turn", "level", "quote").agg(F.max_by("source", F.struct("found", -F.col("source"))).alias("source")).drop("quote")
 
 
 def reply_order(messages: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:

@@ -1,3 +1,5 @@
+import random
+
 from ledgerlake.llm.quoted_replies import reply_order
 
 SCHEMA = "conv_id long, turn int, role string, text string, position int"
@@ -45,3 +47,34 @@ def test_long_chains_and_odd_rows(spark):
     assert [r.depth for r in sorted((r for r in got if r.conv_id == 3), key=lambda r: r.position)] == list(range(40))
     assert {r.text for r in got if r.conv_id == 5} == {""}
     assert reply_order(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def most_quoted(quote, turn, said):
+    """The message before ``turn`` that equals the quote, or else holds most of it and at least half; the earliest of several."""
+    flat = lambda t: " ".join(t.lower().split())
+    same = [t for t in range(turn) if flat(said[t]) == flat(quote)]
+    if same:
+        return same[0]
+    parts = lambda text, by: {flat(x) for x in text.split(by)} - {""}
+    found = lambda t: max(sum(map(len, parts(quote, by) & (parts(said[t], "\n") | parts(said[t], "\n\n")))) for by in ("\n", "\n\n"))
+    best = max(range(turn), key=lambda t: (found(t), -t))
+    return best if 2 * found(best) >= len(flat(quote)) else None
+
+
+def test_parents_equal_comparing_every_message(spark):
+    # Made up for the test: messages of few different lines, each quoting some lines of an earlier one.
+    rng = random.Random(8)
+    lines = [f"line {'x' * rng.randrange(12)} {i}" for i in range(9)] + [""]
+    rows, want = [], {}
+    for conv in range(12):
+        said = ["\n".join(rng.choice(lines) for _ in range(rng.randrange(1, 6))).strip("\n") or "start" for _ in range(14)]
+        for turn, own in enumerate(said):
+            quoted = said[rng.randrange(turn)].split("\n") if turn else []
+            i = rng.randrange(len(quoted)) if quoted else 0
+            quoted = quoted[i : i + rng.randrange(1, 4)] + [rng.choice(lines)] * (turn % 4 == 3)
+            quote = "\n".join(quoted)
+            want[conv, turn] = most_quoted(quote, turn, said) if quote.strip() else None
+            rows.append((conv, turn, "user", "".join(f"> {x}\n" for x in quoted) + own, 0))
+    got = {(r.conv_id, r.turn): r.parent_turn for r in reply_order(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == want
+    assert sum(v is not None for v in want.values()) > 100
