@@ -33,7 +33,7 @@ def _text_key(c):
 def incoming_rows(landed_gl: DataFrame) -> DataFrame:
     """Typed incoming rows keyed for comparison (blank codes left out)."""
     return landed_gl.select(
-        "file_id", "line_no", "entity_id", "txn_no", "voucher_no", "narration",
+        "file_id", "line_no", "entity_id", "txn_no", "voucher_no", "account_name", "narration",
         parse_date("date").alias("date"), code_key("account_code").alias("code"),
         F.coalesce(parse_amount("debit"), F.lit(0).cast(MONEY)).alias("dr"),
         F.coalesce(parse_amount("credit"), F.lit(0).cast(MONEY)).alias("cr"),

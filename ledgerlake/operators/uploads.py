@@ -115,6 +115,28 @@ def file_headers(files: DataFrame) -> DataFrame:
     return f.drop("_best", "nonempty")
 
 
+def overridden(info: DataFrame, overrides) -> DataFrame:
+    """``info`` with the fields that users want for headers, the automatic ones kept as ``auto_canons``.
+
+    ``overrides`` are (file type, header, field); a file type of None means every
+    file.  Headers compare trimmed and in any case.  Of several overrides for one
+    header the last one holds.  The file type stays as detected.
+    """
+    unknown = {field for *_, field in overrides} - set(CANONICAL_FIELDS)
+    if unknown:
+        raise ValueError(f"unknown fields {sorted(unknown)}")
+    field = lambda x: F.coalesce(
+        *(F.when((F.col("detected_type") == kind if kind else F.lit(True)) & (F.lower(F.trim(x["headers"])) == header.strip().lower()), F.lit(to))
+          for kind, header, to in reversed(overrides)),
+        x["canons"])
+    info = info.withColumn("auto_canons", F.col("canons"))
+    if not overrides:
+        return info
+    info = info.withColumn("canons", F.transform(F.arrays_zip("headers", "canons"), field))
+    present = F.array_distinct(F.filter("canons", lambda c: c.isNotNull()))
+    return info.withColumn("present", F.coalesce(present, F.array().cast("array<string>")))
+
+
 def header_mapping(info: DataFrame) -> DataFrame:
     """One row per header cell: file_id, col_no, header, canonical, is_duplicate."""
     cells = info.where(F.col("headers").isNotNull()).select(
@@ -184,13 +206,31 @@ def file_quality(info: DataFrame, lines: DataFrame) -> DataFrame:
 REQUIRED_FIELDS = {ftype: req for ftype, req, _ in FILE_SIGNATURES}
 
 
-def missing_fields(info: DataFrame) -> DataFrame:
+def required_fields() -> Column:
+    """The fields that a file's detected type needs."""
     req = F.create_map(*[x for t, r in REQUIRED_FIELDS.items() for x in (F.lit(t), F.array(*[F.lit(v) for v in r]))])
-    required = F.coalesce(F.try_element_at(req, F.col("detected_type")), F.array().cast("array<string>"))
-    missing = F.filter(required, lambda x: ~F.array_contains("present", x))
+    return F.coalesce(F.try_element_at(req, F.col("detected_type")), F.array().cast("array<string>"))
+
+
+def missing_fields(info: DataFrame) -> DataFrame:
+    missing = F.filter(required_fields(), lambda x: ~F.array_contains("present", x))
     return info.select("file_id", "detected_type", missing.alias("missing"), F.size(missing).cast("int").alias("n_missing"))
 
 
+def mapping_review(info: DataFrame) -> DataFrame:
+    """One row per header cell with its field before and after overrides, and one per required field that no header supplies."""
+    text = lambda array: F.coalesce(F.get(array, F.col("pos")), F.lit(""))
+    cells = info.where("headers is not null").select("*", F.posexplode("headers").alias("pos", "header"))
+    field = text("canons")
+    cells = cells.select(
+        "file_id", (F.col("pos") + 1).cast("int").alias("col_no"), "header", text("auto_canons").alias("auto_field"), field.alias("field"),
+        F.array_contains(required_fields(), field).alias("required"), F.when(field == "", "unmapped").otherwise("matched").alias("status"))
+    absent = missing_fields(info).select("file_id", F.explode("missing").alias("field"))
+    return cells.unionByName(absent.select(
+        "file_id", F.lit(0).alias("col_no"), F.lit("").alias("header"), F.lit("").alias("auto_field"), "field", F.lit(True).alias("required"),
+        F.lit("not found").alias("status")))
+
+
 def fingerprints(files: DataFrame) -> DataFrame:
     """SHA-256 of content and earlier uploads of the same content."""
     f = files.select("file_id", "file_name", "uploaded_at", F.sha2("content", 256).alias("file_hash"))

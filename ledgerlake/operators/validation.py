@@ -7,10 +7,11 @@ checks group by other keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import TOTAL, amount_is_bad, code_key, is_blank, parse_amount, parse_date
+from ledgerlake.operators.joins import null_safe_join
 
 GL_IDENTITY = ["txn_no", "date", "voucher_no", "account_code", "narration", "debit", "credit"]
 
@@ -27,8 +28,18 @@ def _maps(field: str):
     return F.array_contains("present", F.lit(field))
 
 
-def _issue(df: DataFrame, name_col, severity_col, count_col) -> DataFrame:
-    return df.select("file_id", name_col.alias("check"), severity_col.alias("severity"), count_col.alias("count"))
+def row_tests() -> dict[str, tuple[Column, list[str]]]:
+    """Per row-level check whether a landed row fails it, and the fields that its file must map for it to count."""
+    d0, c0 = F.coalesce(parse_amount("debit"), F.lit(0)), F.coalesce(parse_amount("credit"), F.lit(0))
+    return {
+        "val_missing::account_code": (is_blank("account_code"), ["account_code"]),
+        "val_non_numeric::debit": (amount_is_bad("debit"), ["debit"]),
+        "val_non_numeric::credit": (amount_is_bad("credit"), ["credit"]),
+        "val_dual_zero::dual_sided_entry": ((d0 != 0) & (c0 != 0), ["debit", "credit"]),
+        "val_dual_zero::zero_value_entry": ((d0 == 0) & (c0 == 0), ["debit", "credit"]),
+        "val_dates::invalid_dates": (~is_blank("date") & parse_date("date").isNull(), ["date"]),
+        "val_dates::missing_dates": (is_blank("date"), ["date"]),
+    }
 
 
 def row_checks(landed: DataFrame, info: DataFrame) -> DataFrame:
@@ -36,16 +47,16 @@ def row_checks(landed: DataFrame, info: DataFrame) -> DataFrame:
     rows = landed.join(info.select("file_id", "present"), "file_id")
     d, c = parse_amount("debit"), parse_amount("credit")
     d0, c0 = F.coalesce(d, F.lit(0)), F.coalesce(c, F.lit(0))
-    date_ok = parse_date("date").isNotNull()
+    failing = lambda check: F.count(F.when(row_tests()[check][0], 1))
     return rows.groupBy("file_id").agg(
         F.first("present").alias("present"),
-        F.count(F.when(is_blank("account_code"), 1)).alias("blank_code"),
-        F.count(F.when(amount_is_bad("debit"), 1)).alias("bad_debit"),
-        F.count(F.when(amount_is_bad("credit"), 1)).alias("bad_credit"),
-        F.count(F.when((d0 != 0) & (c0 != 0), 1)).alias("dual"),
-        F.count(F.when((d0 == 0) & (c0 == 0), 1)).alias("zero"),
-        F.count(F.when(~is_blank("date") & ~date_ok, 1)).alias("bad_date"),
-        F.count(F.when(is_blank("date"), 1)).alias("blank_date"),
+        failing("val_missing::account_code").alias("blank_code"),
+        failing("val_non_numeric::debit").alias("bad_debit"),
+        failing("val_non_numeric::credit").alias("bad_credit"),
+        failing("val_dual_zero::dual_sided_entry").alias("dual"),
+        failing("val_dual_zero::zero_value_entry").alias("zero"),
+        failing("val_dates::invalid_dates").alias("bad_date"),
+        failing("val_dates::missing_dates").alias("blank_date"),
         F.sum(d0).cast(TOTAL).alias("sum_debit"),
         F.sum(c0).cast(TOTAL).alias("sum_credit"),
     )
@@ -86,12 +97,16 @@ def val_dates(checks: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def repeated_rows(landed: DataFrame, info: DataFrame) -> DataFrame:
+    """Identity values that occur more than once in a file, with their number ``n``."""
+    files = info.where(_maps("account_code")).select("file_id")
+    return landed.join(files, "file_id").groupBy("file_id", *GL_IDENTITY).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+
+
 def val_duplicates(landed: DataFrame, info: DataFrame) -> DataFrame:
     """Rows repeated on the identity fields within one file (nulls equal)."""
-    files = info.where(_maps("account_code")).select("file_id")
-    groups = landed.join(files, "file_id").groupBy("file_id", *GL_IDENTITY).agg(F.count(F.lit(1)).alias("n"))
     return (
-        groups.where("n > 1").groupBy("file_id")
+        repeated_rows(landed, info).groupBy("file_id")
         .agg(F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("groups"))
         .select("file_id", F.lit("WARNING").alias("severity"), "rows", "groups")
     )
@@ -118,15 +133,46 @@ def is_blank_text(c):
     return col.isNull() | (F.trim(col) == "")
 
 
+def voucher() -> Column:
+    """What a landed row is balanced by: its voucher, without one its transaction, without either ''."""
+    return F.coalesce(F.when(~is_blank("voucher_no"), F.col("voucher_no")), F.when(~is_blank("txn_no"), F.col("txn_no")), F.lit(""))
+
+
+def unbalanced_vouchers(landed: DataFrame) -> DataFrame:
+    """``file_id, voucher`` of vouchers whose sides differ by more than a cent."""
+    net = F.coalesce(parse_amount("debit"), F.lit(0)) - F.coalesce(parse_amount("credit"), F.lit(0))
+    return landed.groupBy("file_id", voucher().alias("voucher")).agg(F.sum(net).alias("diff")).where("abs(diff) > 0.01").drop("diff")
+
+
 def unbalanced(landed: DataFrame) -> DataFrame:
-    """Files with an unbalanced voucher (voucher, else txn) or unbalanced totals."""
-    d = F.coalesce(parse_amount("debit"), F.lit(0))
-    c = F.coalesce(parse_amount("credit"), F.lit(0))
-    key = F.coalesce(F.when(~is_blank_text("voucher_no"), F.col("voucher_no")),
-                     F.when(~is_blank_text("txn_no"), F.col("txn_no")), F.lit(""))
-    per_voucher = landed.groupBy("file_id", key.alias("k")).agg((F.sum(d) - F.sum(c)).alias("diff"))
-    journals = per_voucher.groupBy("file_id").agg(F.bool_or(F.abs("diff") > 0.01).alias("unbalanced_journals"))
-    return journals
+    """Files with an unbalanced voucher."""
+    return unbalanced_vouchers(landed).select("file_id", F.lit(True).alias("unbalanced_journals")).distinct()
+
+
+WARNINGS = ["val_dual_zero::dual_sided_entry", "val_dual_zero::zero_value_entry", "val_duplicates", "val_dates::missing_dates"]
+
+
+def quarantined(landed: DataFrame, info: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Landed ledger rows with at least one issue: all their cells, ``issues`` (sorted names) and ``severity``.
+
+    Checks of groups come back to their rows: every copy of a repeated row and
+    every row of an unbalanced voucher has the issue.  ``unknown`` is what
+    ``val_unknown_codes`` found.  A ledger file without rows gives one row, at
+    its header line.
+    """
+    rows = landed.join(info.select("file_id", "present"), "file_id").withColumn("code", code_key("account_code")).withColumn("voucher", voucher())
+    repeated = repeated_rows(landed, info).withColumn("repeated", F.lit(True)).drop("n")
+    rows = null_safe_join(rows, repeated, ["file_id", *GL_IDENTITY], "left")
+    rows = rows.join(unknown.select("file_id", "code", F.lit(True).alias("unknown")), ["file_id", "code"], "left")
+    rows = rows.join(unbalanced_vouchers(landed).withColumn("unbalanced", F.lit(True)), ["file_id", "voucher"], "left")
+    tests = {name: test & F.forall(F.array(*map(F.lit, fields)), lambda f: F.array_contains("present", f)) for name, (test, fields) in row_tests().items()}
+    tests |= {"val_duplicates": F.col("repeated"), "val_unknown_codes": F.col("unknown"), "unbalanced_journals": F.col("unbalanced")}
+    issues = F.array_compact(F.array(*(F.when(test, F.lit(name)) for name, test in sorted(tests.items()))))
+    found = rows.withColumn("issues", issues).where(F.size("issues") > 0).select(*landed.columns, "issues")
+    ledgers = info.where("detected_type = 'general_ledger'").join(landed.select("file_id").distinct(), "file_id", "left_anti")
+    empty = ledgers.select("file_id", "entity_id", "file_name", F.col("header_line").alias("line_no"), F.array(F.lit("empty_file")).alias("issues"))
+    minor = F.forall("issues", lambda i: i.isin(WARNINGS))
+    return found.unionByName(empty, allowMissingColumns=True).withColumn("severity", F.when(minor, "WARNING").otherwise("ERROR"))
 
 
 def validation_report(info: DataFrame, checks: DataFrame, journals: DataFrame, duplicates: DataFrame,

@@ -5,21 +5,21 @@ from __future__ import annotations
 import uuid
 from datetime import UTC, datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlake.sources.tables import Tables, output_root
+from ledgerlake.sources.tables import Tables, output_root, read_if_present
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_cols``.
 
     Re-runs replace only the partitions they produce (dynamic partition
-    overwrite).  Rows are clustered by the partition columns first so each
-    output partition gets one file instead of one per task.
+    overwrite).  Rows are clustered by the partition columns first, so small
+    partitions get one file and large ones as many as their size asks for.
     """
     (
-        df.repartition(*partition_cols)
+        df.hint("rebalance", *map(F.col, partition_cols))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -27,7 +27,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
     )
 
 
-def write_version(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
+def write_version(df: DataFrame, path: str, partition_cols: list[str] = ()) -> DataFrame:
     """Write ``df`` as a new version of the table at ``path`` and read it back.
 
     Versions are folders whose names sort by time, so the last one is the
@@ -35,20 +35,10 @@ def write_version(df: DataFrame, path: str, partition_cols: list[str]) -> DataFr
     reader of an earlier version is not disturbed.  Columns keep their types.
     """
     version = f"{path}/version={datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    df.repartition(*partition_cols).write.partitionBy(*partition_cols).parquet(version)
+    df.hint("rebalance", *map(F.col, partition_cols)).write.partitionBy(*partition_cols).parquet(version)
     return df.sparkSession.read.schema(df.schema).parquet(version).select(*df.columns)
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if nothing was written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 class Job:
     """Inputs and output folder of one dataset."""
 

@@ -10,24 +10,23 @@ from ledgerlake.functions.columns import code_key, code_number
 from ledgerlake.operators.classify import classify_accounts, extend_with_manual
 from ledgerlake.operators.mapping import known_codes as _known_codes
 from ledgerlake.operators.mapping import latest_decisions, reference_codes, remembered
-from ledgerlake.plans.common import Job, read_if_present
+from ledgerlake.plans.common import Job
+from ledgerlake.sources.stored_table import StoredTable
 
 MAPPING_COLUMNS = ["source_key", "code", "category", "account_name", "confirmed_at", "decision_id"]
 
 
+MAPPING_TABLE = "source_key string, code string, category string, account_name string, confirmed_at timestamp_ntz, decision_id bigint"
+
+
 def mapping_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Latest decision per (source_key, code), merged into the mapping table:
     the table is rebuilt from its previous state plus the new decisions, so
     a later decision always replaces an older one."""
     job = Job(spark, base)
-    path = job.out("mapping_table")
-    latest = latest_decisions(job.t.mapping_decisions)
-    previous = read_if_present(spark, path)
-    merged = latest if previous is None else latest_decisions_union(previous.select(*MAPPING_COLUMNS), latest)
-    staged = job.out("mapping_table_next")
-    merged.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*MAPPING_COLUMNS)
+    table = StoredTable(spark, job.out("mapping_table"), MAPPING_TABLE)
+    latest = latest_decisions(job.t.mapping_decisions).select(*MAPPING_COLUMNS)
+    return table.replace(latest_decisions_union(table.read(), latest))
 
 
 def latest_decisions_union(previous: DataFrame, latest: DataFrame) -> DataFrame:

@@ -4,15 +4,19 @@ file, and keep an append-only audit trail of what was done with each."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import TOTAL, code_key, parse_amount, parse_date
+from ledgerlake.functions.columns import TOTAL, code_key, parse_amount, parse_date, sanitize_text
 from ledgerlake.operators import uploads as up
 from ledgerlake.operators import validation as val
 from ledgerlake.operators.mapping import latest_decisions, reference_codes, remembered
-from ledgerlake.plans.common import Job, read_if_present, write_partitioned, write_version
+from ledgerlake.operators.numbering import numbered
+from ledgerlake.plans.common import Job, write_partitioned, write_version
+from ledgerlake.sources.stored_table import StoredTable
+from ledgerlake.sources.tables import Tables
 
 GL_FIELDS = ["txn_no", "date", "voucher_no", "account_code", "account_name", "debit", "credit", "narration"]
 TB_FIELDS = ["account_code", "account_name", "opening_debit", "opening_credit", "period_debit", "period_credit",
@@ -21,19 +25,32 @@ BANK_FIELDS = ["date", "narration", "voucher_no", "debit", "credit", "bank_debit
                "bank_balance"]
 
 
+def user_uploads(t: Tables) -> DataFrame:
+    return t.upload_files
+
+
+def all_uploads(t: Tables) -> DataFrame:
+    """Users' uploads and the files that accounting systems deliver at a period's end, as one table."""
+    return t.upload_files.unionByName(t.period_exports.drop("period_end"))
+
+
 class UploadInputs:
-    """Per-file detection results and landed rows of one dataset's uploads."""
+    """Per-file detection results and landed rows of one dataset's uploads.
+
+    ``files`` picks the raw files from the dataset's tables.  ``overrides`` are
+    users' corrections of the header mapping, see ``operators.uploads.overridden``.
+    """
 
-    def __init__(self, spark: SparkSession, base: str, files: DataFrame | None = None, stage_name: str = "upload_stage"):
+    def __init__(self, spark: SparkSession, base: str, files: Callable[[Tables], DataFrame] = user_uploads, overrides=()):
         self.job = Job(spark, base)
         self.t = self.job.t
-        self.files = self.t.upload_files if files is None else files
+        self.files = files(self.t)
         # Parse each file once: per-file header results and the exploded data
         # lines are written to a staging table, which cuts the lineage of the
         # text-parsing expressions before the many checks that read them.  The
         # folder is this run's own, so jobs over one dataset can run together.
-        stage = f"{self.job.out(stage_name)}/{uuid.uuid4().hex}"
-        full = up.file_headers(self.files).persist()
+        stage = f"{self.job.out('upload_stage')}/{uuid.uuid4().hex}"
+        full = up.overridden(up.file_headers(self.files), overrides).persist()
         info, lines = full.drop("lines"), up.data_lines(full)
         info.write.parquet(f"{stage}/files")
         lines.write.parquet(f"{stage}/lines")
@@ -79,8 +96,9 @@ class UploadInputs:
             up.missing_fields(self.info),
         )
 
-    def gate(self) -> DataFrame:
-        rep = self.report()
+    def gate(self, report: DataFrame | None = None) -> DataFrame:
+        """Which ledger files are blocked, from their validation ``report`` if it is at hand."""
+        rep = self.report() if report is None else report
         unm = self.unmapped().groupBy("file_id").agg(F.count(F.lit(1)).alias("unmapped"))
         j = rep.join(unm, "file_id", "left")
         errors = F.col("errors")
@@ -211,12 +229,12 @@ AUDIT_COLUMNS = ["file_id", "file_hash", "prior_upload", "header_line", "detecte
                  "column_count", "validation_status", "errors", "warnings", "outcome", "rows_landed"]
 
 
-def audit_records(u: UploadInputs) -> DataFrame:
+def audit_records(u: UploadInputs, report: DataFrame) -> DataFrame:
     """One audit row per upload: detection, validation, gate and outcome."""
     fp = up.fingerprints(u.files).select("file_id", "file_hash", (F.col("earlier_uploads") > 0).alias("prior_upload"))
     rows = u.landed.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
-    rep = u.report().select("file_id", "status", F.col("errors").alias("v_errors"), F.col("warnings").alias("v_warnings"))
-    gate = u.gate().select("file_id", "blocked")
+    rep = report.select("file_id", "status", F.col("errors").alias("v_errors"), F.col("warnings").alias("v_warnings"))
+    gate = u.gate(report).select("file_id", "blocked")
     j = (u.info.select("file_id", "header_line", "detected_type", "confidence", "column_count")
          .join(fp, "file_id").join(rows, "file_id", "left").join(rep, "file_id", "left").join(gate, "file_id", "left"))
     outcome = (F.when(F.coalesce("blocked", F.lit(False)), "blocked").when(F.col("detected_type") == "other", "skipped")
@@ -233,26 +251,36 @@ def audit_records(u: UploadInputs) -> DataFrame:
     )
 
 
+AUDIT_TRAIL = (
+    "file_id bigint, file_hash string, prior_upload boolean, header_line int, detected_type string, confidence double, rows bigint, "
+    "column_count int, validation_status string, errors bigint, warnings bigint, outcome string, rows_landed bigint, recorded_at timestamp"
+)
+
+
+def audit_trail(job: Job) -> tuple[StoredTable, StoredTable]:
+    """The audit records kept, and the ids of all files ever recorded, which stay when old records are removed."""
+    return StoredTable(job.spark, job.out("audit_trail/records"), AUDIT_TRAIL), StoredTable(job.spark, job.out("audit_trail/recorded"), "file_id bigint")
+
+
 def land_uploads(spark: SparkSession, base: str) -> DataFrame:
     """Whole upload job.  Lands processed files' canonical rows per type
     (partition per file, so a re-run replaces rather than repeats), writes the
-    validation issues, and appends one audit record per file not yet
-    audited."""
+    validation issues, and appends one audit record per file never recorded
+    before."""
     u = UploadInputs(spark, base)
     job = u.job
-    audit = audit_records(u).cache()
+    report = write_version(u.report(), job.out("validation_report"))
+    audit = write_version(audit_records(u, report), job.out("audit_run"))
     processed = audit.where(F.col("outcome") == "processed").select("file_id", "detected_type")
     landed = u.landed.join(processed, ["file_id", "detected_type"], "left_semi")
     write_partitioned(landed, job.out("landed"), ["detected_type", "file_id"])
-    write_version(u.report(), job.out("validation_report"), ["status"])
-    audit_path = job.out("audit_trail")
-    stamped = audit.withColumn("recorded_at", F.current_timestamp())
-    existing = read_if_present(spark, audit_path)
-    new = stamped if existing is None else stamped.join(existing.select("file_id"), "file_id", "left_anti")
-    new.write.mode("append").parquet(audit_path)
-    audit.unpersist()
-    ids = u.files.select("file_id")
-    return spark.read.schema(stamped.schema).parquet(audit_path).join(ids, "file_id", "left_semi").select(*AUDIT_COLUMNS)
+    trail, recorded = audit_trail(job)
+    # Records first: a run that stops before the ids are noted finds them in the trail.
+    known = recorded.read().union(trail.read().select("file_id")).distinct()
+    new = write_version(audit.join(known, "file_id", "left_anti"), job.out("audit_new"))
+    trail.append(new.withColumn("recorded_at", F.current_timestamp()))
+    recorded.append(audit.select("file_id").join(recorded.read(), "file_id", "left_anti"))
+    return audit.select(*AUDIT_COLUMNS)
 
 
 def _audit_with_uploader(spark: SparkSession, base: str) -> DataFrame:
@@ -275,14 +303,35 @@ def audit_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def audit_retention(spark: SparkSession, base: str, keep: int = 500) -> DataFrame:
-    """Newest ``keep`` audit records per uploader; the retained set is
-    written as the current audit view (older records drop out of it)."""
-    from pyspark.sql import Window
-
-    a = _audit_with_uploader(spark, base)
-    w = Window.partitionBy("uploaded_by").orderBy(F.col("uploaded_at").desc(), F.col("file_id").desc())
-    kept = a.withColumn("rk", F.row_number().over(w)).where(F.col("rk") <= keep).select(
-        "file_id", "uploaded_by", "uploaded_at", "outcome")
-    path = Job(spark, base).out("audit_trail_retained")
-    kept.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Keeps the newest ``keep`` audit records of each uploader and removes the others from the trail."""
+    land_uploads(spark, base)
+    job = Job(spark, base)
+    trail = audit_trail(job)[0]
+    files = job.t.upload_files.select("file_id", "uploaded_by", "uploaded_at")
+    newest = Window.partitionBy("uploaded_by").orderBy(F.desc("uploaded_at"), F.desc("file_id"))
+    kept = trail.read().join(files, "file_id").withColumn("place", F.row_number().over(newest)).where(F.col("place") <= keep)
+    trail.replace(kept.drop("place", "uploaded_by", "uploaded_at"))
+    return trail.read().join(files, "file_id").select("file_id", "uploaded_by", "uploaded_at", "outcome")
+
+
+EXPORT_COLUMNS = ["position", "uploaded", "file_id", "file_name", "detected_type", "rows", "validation_status", "errors", "warnings",
+                  "outcome", "fingerprint"]
+
+
+def audit_trail_export(spark: SparkSession, base: str) -> DataFrame:
+    """The audit trail for download, newest upload first, as CSV that spreadsheets can open safely.
+
+    The lines are written as text in order of position.  A long trail takes
+    several files; put together in the order of their names they are one CSV
+    with one header line.
+    """
+    audit, job = land_uploads(spark, base), Job(spark, base)
+    files = job.t.upload_files.select("file_id", "uploaded_at", sanitize_text("file_name").alias("file_name"))
+    rows = numbered(audit.join(files, "file_id"), [F.desc("uploaded_at"), F.desc("file_id")], "position", f"{job.out('audit_order')}/{uuid.uuid4().hex}")
+    rows = rows.withColumn("uploaded", F.date_format("uploaded_at", "yyyy-MM-dd HH:mm:ss")).withColumn("fingerprint", F.substring("file_hash", 1, 12))
+    rows = write_version(rows.select(*EXPORT_COLUMNS), job.out("audit_export/rows"))
+    quoting = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    lines = rows.select("position", F.to_csv(F.struct(*EXPORT_COLUMNS), quoting).alias("line"))
+    header = spark.createDataFrame([(0, ",".join(EXPORT_COLUMNS))], "position bigint, line string")
+    lines.union(header).repartitionByRange("position").sortWithinPartitions("position").select("line").write.text(f"{job.out('audit_export/csv')}/{uuid.uuid4().hex}")
+    return rows

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LEDGER_TABLES = [
@@ -32,8 +33,22 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class Tables:
-    """Lazy accessor: ``Tables(spark, base).ledger_lines`` etc."""
+    """Lazy accessor: ``Tables(spark, base).ledger_lines`` etc.
+
+    With the session setting ``spark.ledgerlake.ledger.appended`` true, the
+    ledger includes the lines that were appended from uploaded files.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -42,6 +57,10 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in LEDGER_TABLES:
             raise AttributeError(name)
+        if name == "ledger_lines" and self.spark.conf.get("spark.ledgerlake.ledger.appended", "false") == "true":
+            from ledgerlake.sources.appended import extended_ledger
+
+            return extended_ledger(self.spark, self.base)
         return read_table(self.spark, self.base, name)
 
 

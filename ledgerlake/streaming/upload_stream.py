@@ -1,89 +1,29 @@
 """Continuous, restart-safe append of uploaded ledger files.
 
-Uploads are read as a file stream.  Each micro-batch runs the upload
-pipeline on its files (parse, validate, gate), keeps files whose content was
-not uploaded before (hashes of earlier batches are kept in a seen table),
-classifies their rows in upload order against the ledger plus everything
-appended by earlier batches, and writes the appended rows partitioned by
-file.  A replayed batch ignores its own earlier partial output and rewrites
-the same partitions, so no file is appended twice and none is lost.
+User uploads and period deliveries are read as one stream of files.  Each
+micro-batch appends its files as the batch job does: they are compared with the
+ledger and with everything appended by earlier batches.  A batch that is replayed
+after a stop finds the files that it appended and leaves them out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.functions.columns import MONEY
-from ledgerlake.operators.append import classify_in_order, incoming_rows
-from ledgerlake.sources.tables import output_root, read_table
+from ledgerlake.plans.append import APPEND_COLUMNS, append_files
+from ledgerlake.plans.uploads import UploadInputs
+from ledgerlake.sources.appended import AppendedLines
 from ledgerlake.streaming.ledger_streams import _run, stream_of
 
-APPEND_COLUMNS = ["file_id", "line_no", "entity_id", "txn_no", "voucher_no", "date", "code", "debit", "credit",
-                  "narration", "dup_class"]
+STORE = "stream_append"
 
 
-APPEND_SCHEMA = ("line_no int, entity_id bigint, txn_no string, voucher_no string, date date, code string, "
-                 "debit decimal(18,2), credit decimal(18,2), narration string, dup_class string, file_id bigint")
+def streaming_append(spark: SparkSession, base: str) -> DataFrame:
+    def append(batch: DataFrame, _: int) -> None:
+        session = batch.sparkSession
+        append_files(UploadInputs(session, base, lambda t: batch), AppendedLines(session, base, STORE), base)
 
-
-def _try_read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
-def _append_batch(base: str, out: str, seen: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        from ledgerlake.plans.uploads import UploadInputs
-
-        spark = batch.sparkSession
-        files = batch.persist()
-        ids = files.select("file_id")
-        hashed = files.select("file_id", "uploaded_at", F.sha2("content", 256).alias("file_hash"))
-        prior = _try_read(spark, seen)
-        if prior is not None:
-            prior = prior.where(F.col("batch_id") < batch_id)
-            hashed_new = hashed.join(prior.select("file_hash"), "file_hash", "left_anti")
-        else:
-            hashed_new = hashed
-        w = Window.partitionBy("file_hash").orderBy("uploaded_at", "file_id")
-        first = hashed_new.withColumn("rk", F.row_number().over(w)).where("rk = 1").select("file_id")
-        u = UploadInputs(spark, base, files=files, stage_name=f"upload_stream_stage/{batch_id}")
-        ok = u.gate().where(~F.col("blocked")).select("file_id").join(first, "file_id")
-        order = ok.join(files.select("file_id", "uploaded_at"), "file_id").select(
-            "file_id", F.dense_rank().over(Window.orderBy("uploaded_at", "file_id")).alias("file_order"))
-        ledger = read_table(spark, base, "ledger_lines").select(
-            "entity_id", "date", "account_code", "debit", "credit", "voucher_no", "narration")
-        done = _try_read(spark, out, APPEND_SCHEMA)
-        if done is not None:
-            done = done.join(ids, "file_id", "left_anti").select(
-                "entity_id", "date", F.col("code").alias("account_code"), "debit", "credit", "voucher_no", "narration")
-            ledger = ledger.unionByName(done)
-        inc = incoming_rows(u.gl).join(order, "file_id")
-        rows = classify_in_order(inc, ledger).where(F.col("dup_class").isin("New", "Possible")).select(
-            "file_id", "line_no", "entity_id", "txn_no", "voucher_no", "date", "code",
-            F.col("dr").cast(MONEY).alias("debit"), F.col("cr").cast(MONEY).alias("credit"), "narration",
-            "dup_class")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id")
-         .parquet(out))
-        (hashed.select("file_hash").distinct().withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(seen))
-        files.unpersist()
-
-    return run
-
-
-def streaming_append(spark: SparkSession, base: str, files_per_batch: int = 4) -> DataFrame:
-    root = output_root(spark, base)
-    out, seen = f"{root}/stream_append", f"{root}/stream_append_seen"
-    files = stream_of(spark, base, "upload_files")
-    _run(files.writeStream.foreachBatch(_append_batch(base, out, seen)), spark, base, "stream_append")
-    result = _try_read(spark, out, APPEND_SCHEMA)
-    if result is None:
-        return spark.createDataFrame([], APPEND_SCHEMA).select(*APPEND_COLUMNS)
-    return result.select(*APPEND_COLUMNS)
+    delivered = stream_of(spark, base, "period_exports").drop("period_end")
+    files = stream_of(spark, base, "upload_files").unionByName(delivered)
+    _run(files.writeStream.foreachBatch(append), spark, base, STORE)
+    return AppendedLines(spark, base, STORE).rows.read().select(*APPEND_COLUMNS)
