@@ -6,9 +6,13 @@ A capital that opens a sentence may or may not begin a name, so each text has
 two templates: one takes such words for plain words, the other for names.
 Windows of five template words are joined by hash with those of the benchmark
 items.  An item counts as found in a document when, in either template, matching
-windows cover at least 0.8 of it and the placeholders agree: along one alignment,
-equal values in the item stand for equal values in the document and different
-ones for different ones.
+windows cover at least 0.8 of it and the placeholders agree: equal values in the
+item stand for equal values in the document and different ones for different
+ones, along one alignment or along all that lie close together.
+
+Where there is no word to go by, values count: windows made of placeholders alone
+are joined with their values, and items shorter than a window are sought whole,
+as they are.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.scratch import written
@@ -82,8 +86,12 @@ class TemplateReader:
         return np.searchsorted(keep, b.first), template[keep], slots
 
 
-def windows(texts: DataFrame, id_col: str, text_col: str, n: int, known: np.ndarray | None = None) -> DataFrame:
-    """``id, names_open, at, size, h, slots`` for each window of n words of both templates; with ``known`` only those whose bit is set there."""
+def windows(texts: DataFrame, id_col: str, text_col: str, n: int, known: np.ndarray | None = None, shorter: tuple[int, ...] = ()) -> DataFrame:
+    """``id, names_open, at, size, h, slots`` for each window of n words of both templates.
+
+    Without ``known``, texts shorter than n words are one window.  With it, only
+    windows whose bit is set there are given, those of the ``shorter`` lengths too.
+    """
     shared = None if known is None else texts.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,14 +99,22 @@ def windows(texts: DataFrame, id_col: str, text_col: str, n: int, known: np.ndar
         bits = None if shared is None else np.unpackbits(shared.value).astype(bool)
         for batch in batches:
             for row, names_open, first, template, slots in reader.blocks(batch.column(1)):
-                h = shingles(template, n)
-                take = inside(first, n)
-                if bits is not None:
-                    take &= bits[(h & np.uint64(BITMAP - 1)).astype(np.int64)]
-                take = np.flatnonzero(take)
-                text = np.searchsorted(first, take, side="right") - 1
-                values = pa.FixedSizeListArray.from_arrays(pa.array(slots[take[:, None] + np.arange(n)].reshape(-1).view(np.int64)), n).cast(pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + text)), pa.array(np.full(len(take), names_open)), pa.array((take - first[text]).astype(np.int32)), pa.array(np.diff(first)[text].astype(np.int32)), pa.array(h[take].view(np.int64)), values], ["id", "names_open", "at", "size", "h", "slots"])
+                exact = np.where(slots > 0, slots, template)
+                for length in (*shorter, n) if bits is not None else range(1, n + 1):
+                    h = shingles(exact if length < n else template, length)
+                    take = inside(first, length)
+                    if length == n:
+                        held = np.concatenate(([0], np.cumsum(slots > 0)))
+                        valued = held[n:] - held[:-n] == n if len(h) else np.zeros(0, bool)
+                        h = np.where(valued, shingles(exact, n), h)
+                    elif bits is None:
+                        take[np.diff(first)[np.searchsorted(first, np.arange(len(take)), side="right") - 1] != length] = False
+                    if bits is not None:
+                        take &= bits[(h & np.uint64(BITMAP - 1)).astype(np.int64)]
+                    take = np.flatnonzero(take)
+                    text = np.searchsorted(first, take, side="right") - 1
+                    values = pa.ListArray.from_arrays(pa.array(np.arange(len(take) + 1, dtype=np.int32) * length), pa.array(slots[take[:, None] + np.arange(length)].reshape(-1).view(np.int64)))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + text)), pa.array(np.full(len(take), names_open)), pa.array((take - first[text]).astype(np.int32)), pa.array(np.diff(first)[text].astype(np.int32)), pa.array(h[take].view(np.int64)), values], ["id", "names_open", "at", "size", "h", "slots"])
 
     kind = texts.schema[id_col].dataType.simpleString()
     return texts.select(id_col, text_col).where(F.col(id_col).isNotNull()).mapInArrow(run, f"id {kind}, names_open boolean, at int, size int, h long, slots array<long>")
@@ -108,22 +124,31 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, n: i
     """``id_col, item_col, share, same_values`` for each benchmark item found in a document.
 
     ``share`` is the covered part of the item's template; ``same_values`` is
-    false where numbers, names or units were exchanged.  Items with fewer than
-    n template words are too short to be told from chance and are never found.
-    Rows without an id and null texts give nothing; repeated rows count once.
+    false where numbers, names or units were exchanged.  Items without a word are
+    never found.  Rows without an id and null texts give nothing; repeated rows
+    count once.
     """
     items = written(windows(benchmark, item_col, item_text_col, n).select(F.col("id").alias("item"), "names_open", F.col("at").alias("item_at"), "size", "h", F.col("slots").alias("item_slots")).distinct())
     # At most BITMAP numbers reach the driver, however many items there are.
     held = items.select(F.col("h").bitwiseAND(BITMAP - 1).cast("int").alias("bit")).distinct().toPandas()["bit"].to_numpy()
     known = np.zeros(BITMAP, bool)
     known[held] = True
-    found = windows(docs, id_col, text_col, n, np.packbits(known)).drop("size").join(items, ["h", "names_open"])
+    shorter = tuple(sorted(r["size"] for r in items.where(F.col("size") < n).select("size").distinct().collect()))
+    found = windows(docs, id_col, text_col, n, np.packbits(known), shorter).drop("size").join(items, ["h", "names_open"])
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("i"), F.col("slots").alias("d")), lambda x: (x["i"] != 0) | (x["d"] != 0))
+    key = ["id", "item", "names_open", "size"]
     # Along one alignment an item's place has one partner, so the sets are no longer than the item.
-    lines = found.groupBy("id", "item", "names_open", "size", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+    lines = found.groupBy(*key, (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
     one_to_one = (F.size(F.array_distinct("pairs.i")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.d")) == F.size("pairs"))
+    lines = lines.where(one_to_one)
+    # Words put in or left out shift the alignment; one copy of an item ends where its whole length lies between.
+    along = Window.partitionBy("id", "item", "names_open").orderBy("shift")
+    apart = F.coalesce((F.col("shift") - F.lag("shift").over(along) >= F.col("size")).cast("int"), F.lit(0))
+    merged = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c)
+    copies = lines.withColumn("apart", apart).withColumn("copy", F.sum("apart").over(along)).groupBy(*key, "copy").agg(merged("places"), merged("pairs"))
+    whole = copies.drop("copy").where(one_to_one).union(lines.select(*key, F.array_sort("places"), "pairs"))
+    length = F.least(F.col("size"), F.lit(n))
+    covered = F.aggregate("places", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda a, x: F.struct((a["n"] + x + length - F.greatest(x, a["end"])).alias("n"), (x + length).alias("end")), lambda a: a["n"])
     same = F.forall("pairs", lambda x: x["i"] == x["d"])
-    whole = lines.where(one_to_one).groupBy("id", "item", "names_open", "size").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("places")))).alias("places"), F.min(same).alias("same_values"))
-    covered = F.aggregate("places", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda a, x: F.struct((a["n"] + x + n - F.greatest(x, a["end"])).alias("n"), (x + n).alias("end")), lambda a: a["n"])
-    either = whole.withColumn("share", covered / F.col("size")).where(F.col("share") >= share).groupBy("id", "item").agg(F.max("share").alias("share"), F.min("same_values").alias("same_values"))
+    either = whole.withColumn("share", covered / F.col("size")).where(F.col("share") >= share).groupBy("id", "item").agg(F.max("share").alias("share"), F.max(same).alias("same_values"))
     return either.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "share", "same_values")

@@ -11,7 +11,7 @@
    piece long enough to count.
 3. The matches of a pair of documents are chained: a chain runs forward in both
    documents and pays for gaps and shifts.  Each match continues the best chain
-   that ends shortly before it.
+   that ends shortly before it, found through a Fenwick tree.
 4. Chains are aligned word by word and extended at both ends, across small
    edits too.  Of each chain the longest parts are kept in which at least 0.8 of the
    words agree, so unlike text between two passages takes neither away.
@@ -73,28 +73,70 @@ def seeds_of(reader: WordReader, texts: pa.Array, how: Passages) -> Iterator[tup
         yield h[chosen] & ~np.uint64(1) | np.uint64(long), b.row + text, chosen - b.first[text]
 
 
+class Fenwick:
+    """The largest value over any range of places, counted from 1; values can be taken back."""
+
+    NONE = (0.0, -1)
+
+    def __init__(self, places: int):
+        self.own, self.tree = [self.NONE] * (places + 1), [self.NONE] * (places + 1)
+
+    def put(self, at: int, value: tuple[float, int]) -> None:
+        self.own[at] = value
+        while at < len(self.tree):
+            best, step = self.own[at], 1
+            while step < at & -at:
+                best = max(best, self.tree[at - step])
+                step *= 2
+            self.tree[at] = best
+            at += at & -at
+
+    def best(self, first: int, last: int) -> tuple[float, int]:
+        best = self.NONE
+        while last >= first:
+            below = last - (last & -last)
+            if below + 1 >= first:
+                best, last = max(best, self.tree[last]), below
+            else:
+                best, last = max(best, self.own[last]), last - 1
+        return best
+
+
+#: Cost of a word between two stretches of a chain, in words of its score.
+GAP_COST = 0.1
+
+
 def chain(a: np.ndarray, b: np.ndarray, size: np.ndarray, gap: int) -> list[list[int]]:
     """Chains of matched stretches (a, b, size), each rising in both documents.
 
     A stretch adds its words; joining it to an earlier one costs a tenth of a
-    word for each word between them in either document.  Only stretches that
-    end at most ``gap`` words before it in both documents can be joined.  A
-    word of b begins few matches, so few stretches end within that distance.
+    word for each word between them in either document.  Stretches are taken in
+    the order of a.  A Fenwick tree over their ends in b holds those that end at
+    most ``gap`` words before the present one in a, so a far one, however good,
+    never hides a near one.
     """
-    ends = np.argsort(b + size, kind="stable")
-    to_a, to_b = (a + size)[ends], (b + size)[ends]
-    first, last = np.searchsorted(to_b, b - gap), np.searchsorted(to_b, b, side="right")
-    score, back = np.zeros(len(a)), [-1] * len(a)
-    for i in np.argsort(b, kind="stable").tolist():
-        score[i] = size[i]
-        near = slice(first[i], last[i])
-        apart = a[i] - to_a[near]
-        joined = np.where((apart >= 0) & (apart <= gap), score[ends[near]] - 0.1 * (apart + b[i] - to_b[near]), 0.0)
-        if len(joined) and joined.max() > 0:
-            back[i] = int(ends[near][joined.argmax()])
-            score[i] += joined.max()
+    n = len(a)
+    to_a, to_b = a + size, b + size
+    by_b, by_end = np.argsort(to_b, kind="stable"), np.argsort(to_a, kind="stable").tolist()
+    place = np.empty(n, np.int64)
+    place[by_b] = np.arange(1, n + 1)
+    first, last = np.searchsorted(to_b[by_b], b - gap) + 1, np.searchsorted(to_b[by_b], b, side="right")
+    a, b, size, to_a, to_b, place, first, last = (x.tolist() for x in (a, b, size, to_a, to_b, place, first, last))
+    tree, score, back, added, gone = Fenwick(n), [0.0] * n, [-1] * n, 0, 0
+    for i in sorted(range(n), key=a.__getitem__):
+        while added < n and to_a[by_end[added]] <= a[i]:
+            j = by_end[added]
+            tree.put(place[j], (score[j] + GAP_COST * (to_a[j] + to_b[j]), j))
+            added += 1
+        while gone < added and to_a[by_end[gone]] < a[i] - gap:
+            tree.put(place[by_end[gone]], Fenwick.NONE)
+            gone += 1
+        value, j = tree.best(first[i], last[i])
+        more = value - GAP_COST * (a[i] + b[i])
+        score[i] = size[i] + max(0.0, more) if j >= 0 else size[i]
+        back[i] = j if more > 0 else -1
     out, used = [], set()
-    for i in sorted(range(len(a)), key=lambda i: -score[i]):
+    for i in sorted(range(n), key=lambda i: -score[i]):
         path = []
         while i >= 0 and i not in used:
             used.add(i)
@@ -331,17 +373,32 @@ def hashed_words(docs: DataFrame, linked: DataFrame) -> DataFrame:
     return docs.select("doc", "text", bit.alias("bit")).mapInArrow(run, "doc long, words binary").dropDuplicates(["doc"])
 
 
+def numbered_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` (id, text) as ``doc, text``, and ``doc, id, text_hash`` of texts that share their id with another text.
+
+    Texts go by their id; those that share one get numbers of their own.
+    """
+    digest = F.xxhash64("text")
+    shared = written(docs.groupBy("id").agg(F.min(digest).alias("least"), F.max(digest).alias("most")).where("least <> most").select("id"))
+    own = F.xxhash64("id", "text")
+    others = written(docs.join(shared, "id", "left_semi").select(own.alias("doc"), "id", digest.alias("text_hash")).distinct())
+    marked = docs.join(shared.withColumn("shared", F.lit(True)), "id", "left")
+    return marked.select(F.when(F.col("shared"), own).otherwise(F.col("id")).alias("doc"), "text"), others
+
+
 def repeated_passages(docs: DataFrame, how: Passages | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document and repeated passage: ``id_col, start_word, end_word, n_words, is_copy, linked_id, similarity``.
+    """One row per document and repeated passage: ``id_col, text_hash, start_word, end_word, n_words, is_copy, linked_id, similarity``.
 
     ``is_copy`` tells passages that an earlier document (smaller id) holds from
     first occurrences, which later documents repeat; ``linked_id`` is one such
     document.  Words are what white space separates, compared in lower case.
-    Rows without an id or text have no passages; rows with the same id count as
-    one document.
+    Rows without an id or text have no passages; equal rows count as one
+    document.  Different texts under one id are documents of their own, told
+    apart by ``text_hash`` (null for all others), in no set order.
     """
     how = how or Passages()
-    docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null and text is not null")
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
+    docs, others = numbered_texts(docs)
     linked = written(chains(matches(docs, how), how))
     words = hashed_words(docs, linked)
 
@@ -351,8 +408,6 @@ def repeated_passages(docs: DataFrame, how: Passages | None = None, id_col: str
             for a, b, anchors, x, y in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 x, y = np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")
                 steps = list(zip(anchors[::3], anchors[1::3], anchors[2::3], strict=True))
-                if steps[-1][0] + steps[-1][2] > len(x) or steps[-1][1] + steps[-1][2] > len(y):
-                    continue  # two texts under one id
                 for from_a, to_a, from_b, to_b, similarity in aligned(x, y, steps, how.similarity):
                     if max(to_a - from_a, to_b - from_b) < how.piece:
                         continue
@@ -369,13 +424,14 @@ def repeated_passages(docs: DataFrame, how: Passages | None = None, id_col: str
     parts = opens.withColumn("part", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     joined = parts.groupBy("doc", "is_copy", "part").agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.min("other").alias("linked_id"), F.min("similarity").alias("similarity"))
     size = F.col("end_word") - F.col("start_word")
-    return joined.where(size >= how.words).select(F.col("doc").alias(id_col), "start_word", "end_word", size.alias("n_words"), "is_copy", "linked_id", "similarity")
+    found = joined.where(size >= how.words).join(others, "doc", "left").join(others.select(F.col("doc").alias("linked_id"), F.col("id").alias("linked")), "linked_id", "left")
+    return found.select(F.coalesce("id", "doc").alias(id_col), "text_hash", "start_word", "end_word", size.alias("n_words"), "is_copy", F.coalesce("linked", "linked_id").alias("linked_id"), "similarity")
 
 
 def without_copies(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the copied passages of ``found`` cut out of the texts; documents left without a word go."""
     columns = docs.columns
-    cuts = found.where("is_copy").groupBy(F.col(id_col).alias("cut_id")).agg(F.flatten(F.collect_list(F.array("start_word", "end_word"))).alias("cuts"))
+    cuts = found.where("is_copy").groupBy(F.col(id_col).alias("cut_id"), "text_hash").agg(F.flatten(F.collect_list(F.array("start_word", "end_word"))).alias("cuts"))
     place = columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -395,5 +451,6 @@ def without_copies(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", te
             yield out.filter(pa.array([not cut or bool(text.strip(" \t\n\v\f\r")) for text, cut in zip(texts, cuts, strict=True)], pa.bool_()))
 
     # Joined by position, so columns of any name pass.
-    joined = docs.join(cuts, docs[id_col] == cuts.cut_id, "left").select(*(docs[c] for c in columns), cuts.cuts.alias("cuts to make"))
+    same = (docs[id_col] == cuts.cut_id) & (cuts.text_hash.isNull() | (cuts.text_hash == F.xxhash64(docs[text_col])))
+    joined = docs.join(cuts, same, "left").select(*(docs[c] for c in columns), cuts.cuts.alias("cuts to make"))
     return joined.mapInArrow(run, docs.schema)

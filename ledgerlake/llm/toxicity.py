@@ -83,9 +83,11 @@ def fit(features: np.ndarray, offsets: np.ndarray, positive: np.ndarray, prior:
         g[:-1] += how.decay * w[:-1]
         first, second = 0.9 * first + 0.1 * g, 0.999 * second + 0.001 * g * g
         w -= how.rate * (1 - step / (how.steps + 1)) * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    # With few examples the scores of new toxic texts stay low: at least the prior's share of the unlabelled is to reach 0.5.
+    # With few examples the scores of new toxic texts stay low: at least the prior's share of the unlabelled is to reach 0.5,
+    # less what chance may take from it in a sample of this size.
     z = sums(w[:-1][column], offsets) + w[-1]
-    w[-1] -= min(0.0, np.quantile(z[~positive], 1 - prior))
+    share = max(0.0, prior - 2 * np.sqrt(prior * (1 - prior) / (~positive).sum()))
+    w[-1] -= min(0.0, np.quantile(z[~positive], 1 - share))
     weights = np.zeros(FEATURES)
     weights[used] = w[:-1]
     return weights, float(w[-1])
@@ -97,7 +99,8 @@ def train(docs: DataFrame, labels: DataFrame, how: Training | None = None, id_co
     ``labels`` names confirmed toxic rows of ``docs`` (``label_col`` = 1); the
     class prior is their share of the labelled rows.  The samples are the rows
     with the smallest hashes of their ids, so they are bounded and repeatable.
-    Without any toxic row the weights are zero and the bias says so.
+    Where no labelled row is toxic, or every one is, the weights are zero and the
+    bias says so.
     """
     how = how or Training()
     spark = docs.sparkSession
@@ -105,7 +108,9 @@ def train(docs: DataFrame, labels: DataFrame, how: Training | None = None, id_co
     counted = marked.agg(F.count("*").alias("n"), F.sum(F.when(F.col("toxic") == 1, 1).otherwise(0)).alias("toxic")).first()
     if not counted.toxic:
         return np.append(np.zeros(FEATURES), -20.0)
-    prior = min(0.5, counted.toxic / counted.n)
+    if counted.toxic == counted.n:
+        return np.append(np.zeros(FEATURES), 20.0)
+    prior = counted.toxic / counted.n
     order = F.xxhash64(id_col, F.lit("sample"))
     toxic = marked.where("toxic = 1").select(id_col).orderBy(order).limit(how.positive).withColumn("positive", F.lit(True))
     other = docs.select(id_col).where(F.col(id_col).isNotNull()).orderBy(order).limit(how.members * how.unlabelled).withColumn("positive", F.lit(False))

@@ -24,6 +24,34 @@ def test_chains_run_forward_in_both_texts():
     assert [0, 1, 2] in straight
 
 
+def test_chains_score_as_well_as_any():
+    """The best chain equals the best of all orders, found by trying every predecessor."""
+    rng = random.Random(9)
+    for _ in range(300):
+        n, gap = rng.randrange(1, 14), rng.choice([5, 40])
+        a, b = ([rng.randrange(80) for _ in range(n)] for _ in range(2))
+        size = [rng.randrange(5, 9) for _ in range(n)]
+        cost = lambda i, j: 0.1 * (a[j] - a[i] - size[i] + b[j] - b[i] - size[i])
+        near = lambda i, j: 0 <= a[j] - a[i] - size[i] <= gap and 0 <= b[j] - b[i] - size[i] <= gap
+        score = {}
+        for j in sorted(range(n), key=lambda j: a[j]):
+            score[j] = size[j] + max([0, *(score[i] - cost(i, j) for i in score if near(i, j))])
+        path = chain(np.array(a), np.array(b), np.array(size), gap)[0]
+        assert all(near(i, j) for i, j in zip(path, path[1:]))
+        assert abs(sum(size[i] for i in path) - sum(cost(i, j) for i, j in zip(path, path[1:])) - max(score.values())) < 1e-9
+
+
+def test_different_texts_under_one_id_are_apart(spark):
+    rng = random.Random(10)
+    passage, other = made_up(rng, 80), made_up(rng, 120)
+    rows = [(1, " ".join(passage)), (2, " ".join(passage + ["end"])), (2, " ".join(other)), (3, " ".join(made_up(rng, 90)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages(docs)
+    assert {(r.doc_id, r.linked_id) for r in found.collect()} == {(1, 2), (2, 1)}
+    left = sorted(r.text for r in without_copies(docs, found).collect())
+    assert rows[2][1] in left and rows[3][1] in left and sum(map(len, map(str.split, left))) in (80 + 1 + 120 + 90, 81 + 120 + 90)
+
+
 def test_passages_are_found_with_their_ends_and_cut(spark):
     rng = random.Random(2)
     passage, short = made_up(rng, 70), made_up(rng, 30)
