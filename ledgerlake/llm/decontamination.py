@@ -140,7 +140,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, n: i
     # Along one alignment an item's place has one partner, so the sets are no longer than the item.
     lines = found.groupBy(*key, (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
     one_to_one = (F.size(F.array_distinct("pairs.i")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.d")) == F.size("pairs"))
-    lines = lines.where(one_to_one)
+    lines = written(lines.where(one_to_one))
     # Words put in or left out shift the alignment; one copy of an item ends where its whole length lies between.
     along = Window.partitionBy("id", "item", "names_open").orderBy("shift")
     apart = F.coalesce((F.col("shift") - F.lag("shift").over(along) >= F.col("size")).cast("int"), F.lit(0))

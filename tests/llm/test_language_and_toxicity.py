@@ -45,10 +45,10 @@ def test_new_toxic_texts_score_higher(spark):
 def test_mostly_toxic_examples_teach_as_well(spark):
     # Made up for the test: seven of ten texts hold insults.
     rng = random.Random(6)
-    rows = [(i, " ".join([f"w{rng.randrange(200)}" for _ in range(40)] + (rng.sample(["idiot", "moron", "scum", "trash"], 2) if i % 10 < 7 else ["kind", "fine"])), int(i % 10 < 7)) for i in range(900)]
+    rows = [(i, " ".join([f"w{rng.randrange(200)}" for _ in range(40)] + (rng.sample(["idiot", "moron", "scum", "trash"], 2) if i % 10 < 7 else ["kind", "fine"])), int(i % 10 < 7)) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    known = docs.where("doc_id < 600")
+    known = docs.where("doc_id < 3400")
     scores = {r.doc_id: r.score for r in toxicity(docs, train(known, known, Training(least_texts=8))).collect()}
-    assert np.mean([(scores[i] >= 0.5) == t for i, _, t in rows if i >= 600]) > 0.9
+    assert np.mean([(scores[i] >= 0.5) == t for i, _, t in rows if i >= 3400]) > 0.9
     assert min(r.score for r in toxicity(docs, train(known, known.where("toxic = 1"))).collect()) > 0.5
     assert toxicity(docs.limit(0), np.append(np.zeros(1 << 18), 0.0)).count() == 0
