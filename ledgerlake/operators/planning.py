@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import MONEY, TOTAL, code_key, nz, safe_ratio
+from ledgerlake.functions.columns import TOTAL, code_key, nz, safe_ratio
 from ledgerlake.functions.rules import BUDGET_FACTORS
 
 SERIES = ["revenue", "expenses", "cash_movement"]
@@ -163,13 +163,18 @@ def scenarios(figures: DataFrame, cases: DataFrame, days: float = 90) -> DataFra
                     F.when(den == 0, F.lit(0.0)).otherwise(num / den).alias("current_ratio"))
 
 
-def ageing(items: DataFrame, as_of: str = "2025-12-31") -> DataFrame:
-    """Outstanding AR/AP per (entity, ledger, party) in due-date buckets."""
+def outstanding_items(items: DataFrame, as_of: str) -> DataFrame:
+    """Invoices with something left to pay at ``as_of``: ``entity_id, ledger, party, out, days`` past due (negative: still to come)."""
     asof = F.to_date(F.lit(as_of))
     out = (F.col("amount") - nz("paid_amount")).cast(TOTAL)
-    rows = items.where(F.col("invoice_date") <= asof).select(
+    return items.where(F.col("invoice_date") <= asof).select(
         "entity_id", "ledger", F.upper(F.trim("party_id")).alias("party"), out.alias("out"),
         F.datediff(asof, F.coalesce("due_date", "invoice_date")).alias("days")).where(F.col("out") != 0)
+
+
+def ageing(items: DataFrame, as_of: str = "2025-12-31") -> DataFrame:
+    """Outstanding AR/AP per (entity, ledger, party) in due-date buckets."""
+    rows = outstanding_items(items, as_of)
     buckets = [("not_due", F.col("days") <= 0), ("d1_30", (F.col("days") >= 1) & (F.col("days") <= 30)),
                ("d31_60", (F.col("days") >= 31) & (F.col("days") <= 60)),
                ("d61_90", (F.col("days") >= 61) & (F.col("days") <= 90)), ("d90_plus", F.col("days") > 90)]
@@ -180,5 +185,19 @@ def ageing(items: DataFrame, as_of: str = "2025-12-31") -> DataFrame:
     return agg.select("entity_id", "ledger", "party", *[n for n, _ in buckets], "total", "items")
 
 
-def money(c):
-    return F.col(c).cast(MONEY)
+
+def cash_outlook(items: DataFrame, start: DataFrame, as_of: str, weeks: int) -> DataFrame:
+    """Bank balance of every entity with open invoices, week by week, as they fall due.
+
+    ``start`` has each entity's balance at ``as_of``.  Overdue invoices count in
+    week 1, those due after the last week in one further row.
+    """
+    due = F.least(F.greatest(F.ceil(-F.col("days") / 7), F.lit(1)), F.lit(weeks + 1)).cast("int")
+    side = lambda ledger: F.coalesce(F.sum(F.when(F.col("ledger") == ledger, F.col("out"))), F.lit(0)).cast(TOTAL)
+    sums = outstanding_items(items, as_of).groupBy("entity_id", due.alias("week")).agg(side("AR").alias("receipts"), side("AP").alias("payments"))
+    spine = sums.select("entity_id").distinct().join(start, "entity_id", "left").select("*", F.explode(F.sequence(F.lit(1), F.lit(weeks + 1))).alias("week"))
+    rows = spine.join(sums, ["entity_id", "week"], "left").fillna(0, ["receipts", "payments", "start"])
+    so_far = Window.partitionBy("entity_id").orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balance = (F.col("start") + F.sum(F.col("receipts") - F.col("payments")).over(so_far)).cast(TOTAL)
+    end = F.when(F.col("week") <= weeks, F.date_add(F.to_date(F.lit(as_of)), F.col("week") * 7))
+    return rows.select("entity_id", "week", end.alias("week_end"), "receipts", "payments", balance.alias("balance"), (balance < 0).alias("shortfall"))

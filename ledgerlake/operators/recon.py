@@ -8,20 +8,20 @@ number.  Groups containing a null date (which matches any date) go to a
 small per-group greedy in pandas.
 
 Pass 2 (timing) pairs leftovers with equal amounts and dates at most
-``tolerance_days`` apart, greedily in date order.  Entries are split into
-components: within (entity, amount), sorted by date with both sides pooled,
-a new component starts where the gap to the previous date exceeds the
-tolerance.  No candidate pair crosses components, so each component is
-matched on its own (``applyInPandas``) and hot amounts (standard fees) are
-cut into many independent groups.
+``tolerance_days`` apart, greedily in date order.  The days of an amount are cut
+into runs where a gap exceeds the tolerance; no pair crosses runs, so hot
+amounts (standard fees) make many independent groups.  Each run streams in
+date order through a matcher that holds the last days only.
 """
 
 from __future__ import annotations
 
-import bisect
 import heapq
+from collections import deque
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,45 +100,35 @@ def _greedy_exact(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["entity_id", "row_id", "line_id"])
 
 
-def _greedy_component(books: pd.DataFrame, stmts: pd.DataFrame, tolerance: int, out: list) -> None:
-    """First-fit of one date component: books in (date, row_id) order take the
-    first unpaired statement in (date, line_id) order within tolerance."""
-    books = books.sort_values(["d", "id"])
-    stmts = stmts.sort_values(["d", "id"])
-    s_days = stmts["d"].tolist()
-    s_ids = stmts["id"].tolist()
-    n = len(s_ids)
-    nxt = list(range(n + 1))
-
-    def find(i):
-        root = i
-        while nxt[root] != root:
-            root = nxt[root]
-        while nxt[i] != root:
-            nxt[i], i = root, nxt[i]
-        return root
-
-    for entity, bid, d in zip(books["entity_id"].tolist(), books["id"].tolist(), books["d"].tolist()):
-        j = find(bisect.bisect_left(s_days, d - tolerance))
-        if j < n and s_days[j] <= d + tolerance:
-            out.append((int(entity), int(bid), int(s_ids[j])))
-            nxt[j] = j + 1
-
-
-def _greedy_timing(tolerance: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out: list = []
-        for _, comp in pdf.groupby(["entity_id", "amount", "comp"], sort=False):
-            _greedy_component(comp[comp["side"] == "b"], comp[comp["side"] == "s"], tolerance, out)
-        return pd.DataFrame(out, columns=["entity_id", "row_id", "line_id"])
+def _timing_matcher(tolerance: int):
+    """Pairs entries that come sorted by (entity, amount, run, day, side, id).
+
+    Entries wait for a partner as long as the tolerance lasts, so only the last
+    days of one amount are held, however many entries it has.  Each book entry
+    gets the first free statement entry within the tolerance of its date.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, key = {"b": deque(), "s": deque()}, None
+        for batch in batches:
+            pairs = []
+            for entity, amount, part, day, side, entry in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if key != (entity, amount, part):
+                    waiting, key = {"b": deque(), "s": deque()}, (entity, amount, part)
+                for entries in waiting.values():
+                    while entries and entries[0][0] < day - tolerance:
+                        entries.popleft()
+                partners = waiting["s" if side == "b" else "b"]
+                if partners:
+                    other = partners.popleft()[1]
+                    pairs.append((entity, entry, other) if side == "b" else (entity, other, entry))
+                else:
+                    waiting[side].append((day, entry))
+            columns = zip(*pairs, strict=True) if pairs else [[], [], []]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["entity_id", "row_id", "line_id"])
 
     return run
 
 
-#: Entries matched by one pandas call; more entries make more calls, not larger ones.
-TIMING_ROWS = 20_000
-
-
 def _pooled(books: DataFrame, stmts: DataFrame) -> DataFrame:
     return books.select("entity_id", "amount", "date", F.lit("b").alias("side"), F.col("row_id").alias("id")).unionByName(
         stmts.select("entity_id", "amount", "date", F.lit("s").alias("side"), F.col("line_id").alias("id")))
@@ -177,26 +167,14 @@ def timing_pairs(books: DataFrame, stmts: DataFrame, exact: DataFrame, tolerance
     s = stmts.join(exact.select("line_id"), "line_id", "left_anti").where(
         F.col("date").isNotNull() & (F.col("amount") != 0))
     pooled = _pooled(b, s).withColumn("d", F.datediff("date", F.lit("1970-01-01")))
-    w = Window.partitionBy("entity_id", "amount").orderBy("d", "side", "id")
-    gap = F.col("d") - F.lag("d").over(w)
-    comp = pooled.withColumn("brk", F.when(gap > tolerance_days, 1).otherwise(0)).withColumn(
-        "comp", F.sum("brk").over(w.rowsBetween(Window.unboundedPreceding, 0))).persist(StorageLevel.MEMORY_AND_DISK)
-    sides = comp.groupBy("entity_id", "amount", "comp").agg(
-        F.count(F.when(F.col("side") == "b", 1)).alias("nb"), F.count(F.when(F.col("side") == "s", 1)).alias("ns"))
-    keys = ["entity_id", "amount", "comp"]
-    # A component holding one entry per side pairs directly: being one
-    # component, the two dates are within the tolerance.
-    single = comp.join(sides.where("nb = 1 AND ns = 1"), keys, "left_semi")
-    single_pairs = single.groupBy(*keys).agg(
-        F.max(F.when(F.col("side") == "b", F.col("id"))).alias("row_id"),
-        F.max(F.when(F.col("side") == "s", F.col("id"))).alias("line_id")).select("entity_id", "row_id", "line_id")
-    # Larger components run the greedy in pandas, many components per call.
-    multi = comp.join(sides.where("nb > 0 AND ns > 0 AND (nb > 1 OR ns > 1)"), keys, "left_semi")
-    buckets = multi.count() // TIMING_ROWS + 8
-    bucket = F.pmod(F.xxhash64("entity_id", "amount", "comp"), F.lit(buckets))
-    multi_pairs = multi.select("entity_id", "amount", "comp", "side", "id", "d", bucket.alias("bucket")).groupBy(
-        "bucket").applyInPandas(_greedy_timing(tolerance_days), PAIR_SCHEMA)
-    pairs = single_pairs.unionByName(multi_pairs)
+    # Runs of days: no pair crosses a gap longer than the tolerance.  They are found on the distinct days of each amount.
+    days = Window.partitionBy("entity_id", "amount").orderBy("d")
+    gap = F.col("d") - F.lag("d").over(days)
+    runs = pooled.select("entity_id", "amount", "d").distinct().withColumn("opens", F.when(gap > tolerance_days, 1).otherwise(0)).withColumn(
+        "part", F.sum("opens").over(days)).drop("opens")
+    key = ["entity_id", "amount", "part"]
+    entries = pooled.join(runs, ["entity_id", "amount", "d"]).select(*key, "d", "side", "id")
+    pairs = entries.repartition(*key).sortWithinPartitions(*key, "d", "side", "id").mapInArrow(_timing_matcher(tolerance_days), PAIR_SCHEMA)
     return (pairs.join(b.select("row_id", "amount", F.col("date").alias("bd")), "row_id")
             .join(s.select("line_id", F.col("date").alias("sd")), "line_id")
             .select("entity_id", "row_id", "line_id", "amount", F.datediff("sd", "bd").cast("int").alias("gap_days")))

@@ -24,7 +24,9 @@ from ledgerlake.functions.rules import (
     ROLE_TOKENS,
 )
 
-# Comma not inside double quotes.
+# A cell after its comma: text with quoted stretches, which may hold commas.
+_CSV_CELL = r',([^",]*+(?:"[^"]*+"[^",]*+)*+)'
+# Comma with an even number of quotes behind it, for lines in which a quote is never closed.
 _CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _QUOTED = r'^\s*"(.*)"\s*$'
 HEADER_SEARCH_LINES = 6
@@ -59,8 +61,9 @@ def canonical_of(header: Column) -> Column:
 
 def csv_cells(line: Column) -> Column:
     """Array of cell texts of one CSV line (untrimmed, quotes removed)."""
+    open_quote = F.length(F.regexp_replace(line, '[^"]', "")) % 2 == 1
     quoted = F.transform(
-        F.split(line, _CSV_SPLIT, -1),
+        F.when(open_quote, F.split(line, _CSV_SPLIT, -1)).otherwise(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_CELL), F.lit(1))),
         lambda c: F.when(c.rlike(_QUOTED), F.replace(F.regexp_extract(c, _QUOTED, 1), F.lit('""'), F.lit('"'))).otherwise(c),
     )
     # Most lines hold no quote at all: a plain split is enough for them.

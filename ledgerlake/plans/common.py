@@ -39,6 +39,13 @@ def write_version(df: DataFrame, path: str, partition_cols: list[str] = ()) -> D
     return df.sparkSession.read.schema(df.schema).parquet(version).select(*df.columns)
 
 
+def write_ordered(df: DataFrame, path: str, partition_col: str, order: list[str]) -> DataFrame:
+    """``write_version`` with the rows in ``order`` within and across the files of each partition."""
+    version = f"{path}/version={datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    df.repartitionByRange(partition_col, *order).sortWithinPartitions(partition_col, *order).write.partitionBy(partition_col).parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version).select(*df.columns)
+
+
 class Job:
     """Inputs and output folder of one dataset."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,14 +102,18 @@ def export_reports(spark: SparkSession, base: str) -> DataFrame:
         "bank_reconciliation": recon.recon_statement(spark, base),
     }
     run = job.out(f"exports/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
-    manifests = []
-    for name, df in reports.items():
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         keys = [k for k in ("entity_id", "fiscal_year") if k in df.columns]
         sanitized(df).repartition(*keys).write.option("header", True).option("escape", '"').partitionBy(*keys).csv(f"{run}/{name}")
         columns = ", ".join([f"`{c}` string" for c in df.columns if c not in keys] + [f"{k} bigint" for k in keys])
         # Quoted cells may hold line breaks.
         rows = spark.read.schema(columns).option("header", True).option("multiLine", True).option("escape", '"').csv(f"{run}/{name}")
         year = F.col("fiscal_year") if "fiscal_year" in keys else F.lit(None)
-        manifests.append(rows.groupBy(F.col("entity_id").cast("bigint").alias("entity_id"), year.cast("int").alias("fiscal_year")).agg(
-            F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "entity_id", "fiscal_year", "rows"))
+        return rows.groupBy(F.col("entity_id").cast("bigint").alias("entity_id"), year.cast("int").alias("fiscal_year")).agg(
+            F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "entity_id", "fiscal_year", "rows")
+
+    # Small reports leave most of a cluster idle, so several are written at a time.
+    with ThreadPoolExecutor(4) as pool:
+        manifests = list(pool.map(write, reports.keys(), reports.values()))
     return _union(manifests)

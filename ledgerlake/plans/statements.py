@@ -173,7 +173,7 @@ def gl_period_close(spark: SparkSession, base: str) -> DataFrame:
     """The journals that close each fiscal year's income accounts into retained earnings."""
     inp = StatementInputs(spark, base)
     t = inp.job.t
-    journals = closing_journals(inp.tb, account_names(t.ledger_lines, t.opening_balances))
+    journals = closing_journals(inp.tb, account_names(t.ledger_lines, t.opening_balances, closing_only=True))
     return write_version(journals, inp.job.out("closing_journals"), ["entity_id", "fiscal_year"])
 
 

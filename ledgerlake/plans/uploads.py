@@ -147,7 +147,11 @@ def coerce_amounts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def landed_bank_rows(spark: SparkSession, base: str) -> DataFrame:
-    u = UploadInputs(spark, base)
+    return bank_rows(UploadInputs(spark, base)).drop("entity_id")
+
+
+def bank_rows(u: UploadInputs) -> DataFrame:
+    """Rows of uploaded bank statements as dated signed amounts with balances."""
     rows = u.landed_of("bank_statement", BANK_FIELDS).join(u.info.select("file_id", "present"), "file_id")
 
     def has(field):
@@ -163,7 +167,7 @@ def landed_bank_rows(spark: SparkSession, base: str) -> DataFrame:
     bad = (F.when(layout == "withdrawal_deposit", val_bad("bank_credit") | val_bad("bank_debit"))
            .when(layout == "debit_credit", val_bad("credit") | val_bad("debit"))
            .when(layout == "amount", val_bad("bank_amount")).otherwise(F.lit(False)) | val_bad("bank_balance"))
-    return rows.select("file_id", "line_no", layout.alias("layout"), parse_date("date").alias("date"), "narration",
+    return rows.select("file_id", "entity_id", "line_no", layout.alias("layout"), parse_date("date").alias("date"), "narration",
                        amount.cast(TOTAL).alias("amount"), amt["bank_balance"].cast(TOTAL).alias("balance"),
                        bad.alias("bad"))
 

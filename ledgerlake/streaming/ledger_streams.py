@@ -113,39 +113,34 @@ def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bank_candidates(spark: SparkSession, base: str, tolerance_days: int = 5,
-                    watermark_days: int = DEDUP_HORIZON_DAYS) -> DataFrame:
+                    late_days: int = DEDUP_HORIZON_DAYS) -> DataFrame:
     """All (book, statement) pairs of one entity with equal non-zero amount
     and dates at most ``tolerance_days`` apart, as both sides stream in.
 
-    A stream-stream inner join with watermarks on each side's date: state is
-    kept for ``watermark_days`` plus the tolerance, so entries arriving
-    later than that after their own date may miss a partner."""
+    State is bounded by the time of arrival, not by the dates on the lines, so
+    a wrong date in the future ends no one else's wait.  Two entries that arrive
+    within ``late_days`` of their own dates, before or after, always meet.
+    """
     from ledgerlake.operators.classify import classify_accounts
     from ledgerlake.operators.recon import bank_accounts
 
     chart = read_table(spark, base, "chart_accounts")
     banks = bank_accounts(classify_accounts(chart), chart).select("entity_id", "code")
-    wm = f"{watermark_days} days"
-    book = (stream_of(spark, base, "ledger_lines")
-            .select("row_id", "entity_id", code_key("account_code").alias("code"), "date",
-                    (nz("debit") - nz("credit")).cast(TOTAL).alias("amount"))
-            .join(banks, ["entity_id", "code"], "left_semi")
-            .where(F.col("date").isNotNull() & (F.col("amount") != 0))
-            .select("row_id", F.col("entity_id").alias("b_entity"), F.col("amount").alias("b_amount"),
-                    F.col("date").alias("b_date"), day_start(F.col("date")).alias("b_ts"))
-            .withWatermark("b_ts", wm))
-    stmt = (stream_of(spark, base, "bank_lines")
-            .select("line_id", "entity_id", "date", (nz("bank_credit") - nz("bank_debit")).cast(TOTAL).alias("amount"))
-            .where(F.col("date").isNotNull() & (F.col("amount") != 0))
-            .select("line_id", F.col("entity_id").alias("s_entity"), F.col("amount").alias("s_amount"),
-                    F.col("date").alias("s_date"), day_start(F.col("date")).alias("s_ts"))
-            .withWatermark("s_ts", wm))
-    cond = ((F.col("b_entity") == F.col("s_entity")) & (F.col("b_amount") == F.col("s_amount"))
-            & (F.col("s_ts") >= F.col("b_ts") - F.expr(f"INTERVAL {tolerance_days} DAYS"))
-            & (F.col("s_ts") <= F.col("b_ts") + F.expr(f"INTERVAL {tolerance_days} DAYS")))
+
+    def side(rows: DataFrame, key: str, net, mark: str) -> DataFrame:
+        rows = rows.select(key, F.col("entity_id").alias(f"{mark}_entity"), net.cast(TOTAL).alias(f"{mark}_amount"), F.col("date").alias(f"{mark}_date"),
+                           F.col("loaded_at").cast("timestamp").alias(f"{mark}_at"))
+        return rows.where(F.col(f"{mark}_date").isNotNull() & (F.col(f"{mark}_amount") != 0)).withWatermark(f"{mark}_at", f"{late_days} days")
+
+    posted = stream_of(spark, base, "ledger_lines").withColumn("code", code_key("account_code")).join(banks, ["entity_id", "code"], "left_semi")
+    book = side(posted, "row_id", nz("debit") - nz("credit"), "b")
+    stmt = side(stream_of(spark, base, "bank_lines"), "line_id", nz("bank_credit") - nz("bank_debit"), "s")
+    reach = F.expr(f"INTERVAL {2 * late_days + tolerance_days} DAYS")
+    gap = F.datediff("s_date", "b_date")
+    cond = ((F.col("b_entity") == F.col("s_entity")) & (F.col("b_amount") == F.col("s_amount")) & (F.abs(gap) <= tolerance_days)
+            & (F.col("s_at") >= F.col("b_at") - reach) & (F.col("s_at") <= F.col("b_at") + reach))
     pairs = book.join(stmt, cond, "inner").select(
-        "row_id", "line_id", F.col("b_entity").alias("entity_id"), F.col("b_amount").alias("amount"),
-        F.datediff("s_date", "b_date").cast("int").alias("gap_days"))
+        "row_id", "line_id", F.col("b_entity").alias("entity_id"), F.col("b_amount").alias("amount"), gap.cast("int").alias("gap_days"))
     path = f"{output_root(spark, base)}/stream_bank_candidates"
     _run(pairs.writeStream.format("parquet").option("path", path).outputMode("append"), spark, base,
          "stream_bank_candidates")

@@ -1,6 +1,5 @@
 """Jobs over one dataset run side by side, and re-runs show only the current data."""
 
-import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -19,16 +18,17 @@ def test_upload_jobs_run_side_by_side(spark, data_dir):
 
 
 def test_a_removed_entity_leaves_the_trial_balance(spark, data_dir, tmp_path):
-    base = str(tmp_path / "data")
-    shutil.copytree(data_dir, base)
+    base = f"{tmp_path}/data"
+
+    def write_tables(wanted):
+        for table in ("ledger_lines", "opening_balances", "chart_accounts"):
+            spark.read.parquet(f"{data_dir}/{table}.parquet").where(wanted).write.mode("overwrite").parquet(f"{base}/{table}.parquet")
+
+    write_tables(F.lit(True))
     before = statements.tb_from_gl(spark, base)
     assert dict(before.dtypes)["entity_id"] == "bigint"
     gone = before.select("entity_id").orderBy(F.desc("entity_id")).first()[0]
-    for name in ("ledger_lines", "opening_balances"):
-        left = spark.read.parquet(f"{data_dir}/{name}.parquet").where(F.col("entity_id") != gone)
-        left.write.mode("overwrite").parquet(f"{base}/{name}.parquet.new")
-        (tmp_path / "data" / f"{name}.parquet").rename(tmp_path / f"{name}.old")
-        (tmp_path / "data" / f"{name}.parquet.new").rename(tmp_path / "data" / f"{name}.parquet")
+    write_tables(F.col("entity_id") != gone)
     spark.catalog.clearCache()
     assert statements.tb_from_gl(spark, base).where(F.col("entity_id") == gone).count() == 0
     assert before.where(F.col("entity_id") == gone).count() > 0

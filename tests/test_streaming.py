@@ -1,6 +1,11 @@
+import datetime as dt
+from collections import defaultdict
+from decimal import Decimal
+
 from ledgerlake.operators.trial_balance import ledger_summary
+from ledgerlake.plans import recon
 from ledgerlake.sources.tables import read_table
-from ledgerlake.streaming.ledger_streams import deduplicated_lines, running_trial_balance
+from ledgerlake.streaming.ledger_streams import bank_candidates, deduplicated_lines, running_trial_balance
 
 
 def _as_set(df):
@@ -23,3 +28,31 @@ def test_stream_dedup_keeps_first_arrivals(spark, data_dir):
         first.setdefault(tuple(r[k] for k in keys), r.row_id)
     got = {r.row_id for r in deduplicated_lines(spark, data_dir).collect()}
     assert got == set(first.values())
+
+
+def test_bank_candidates_are_complete_but_for_late_entries(spark, data_dir):
+    arrived = {name: {r[0]: r[1].date() for r in read_table(spark, data_dir, name).select(key, "loaded_at").collect()} for name, key in (("ledger_lines", "row_id"), ("bank_lines", "line_id"))}
+    lines = defaultdict(list)
+    for s in recon.statement_entries(spark, data_dir).where("date is not null and amount <> 0").collect():
+        lines[s.entity_id, s.amount].append(s)
+    want, late = set(), set()
+    for b in recon.book_entries(spark, data_dir).where("date is not null and amount <> 0").collect():
+        for s in lines[b.entity_id, b.amount]:
+            if abs((s.date - b.date).days) <= 5:
+                waits = [(arrived["ledger_lines"][b.row_id] - b.date).days, (arrived["bank_lines"][s.line_id] - s.date).days]
+                (late if max(waits) > 30 else want).add((b.row_id, s.line_id, b.entity_id, b.amount, (s.date - b.date).days))
+    got = _as_set(bank_candidates(spark, data_dir))
+    assert want <= got <= want | late and len(want) > 50
+
+
+def test_a_date_far_ahead_drops_no_later_pair(spark, tmp_path):
+    # Made up for the test: a bank line dated 2099 arrives before a pair that belongs together.
+    spark.createDataFrame([(1, "1010", "Bank", "Asset")], "entity_id long, account_code string, account_name string, account_type string").write.parquet(f"{tmp_path}/chart_accounts.parquet")
+
+    def arrive(row, date, loaded):
+        spark.createDataFrame([(row, 1, date, "1010", Decimal(row), None, loaded)], "row_id long, entity_id long, date date, account_code string, debit decimal(18,2), credit decimal(18,2), loaded_at timestamp_ntz").write.mode("append").parquet(f"{tmp_path}/ledger_lines.parquet")
+        spark.createDataFrame([(row, 1, date, Decimal(row), None, loaded)], "line_id long, entity_id long, date date, bank_credit decimal(18,2), bank_debit decimal(18,2), loaded_at timestamp_ntz").write.mode("append").parquet(f"{tmp_path}/bank_lines.parquet")
+        return {r.row_id for r in bank_candidates(spark, str(tmp_path)).collect()}
+
+    arrive(1, dt.date(2099, 1, 1), dt.datetime(2025, 1, 1))
+    assert arrive(2, dt.date(2025, 1, 2), dt.datetime(2025, 1, 3)) == {1, 2}

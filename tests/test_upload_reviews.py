@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import validation as val
-from ledgerlake.plans import append, mapping, upload_reviews, uploads
+from ledgerlake.plans import append, mapping, recon, upload_reviews, uploads
 from ledgerlake.sources.appended import extended_ledger
 from ledgerlake.sources.stored_table import StoredTable
 from ledgerlake.streaming.upload_stream import streaming_append
@@ -34,18 +34,26 @@ BAD = GL + ("1,2025-01-02,JV-1,,Bank,TWELVE,,a\r\n"        # line 2: no code, no
 BALANCES = TB + "1010,Bank,50.00,,25.00,5.00,70.00,\r\n3000,Capital,,50.00,,,,50.00\r\n4000,Sales,,,,20.00,,20.00\r\n,TOTAL,50,50,25,25,70,70\r\n"
 OFF = TB + "1010,Bank,,,,,70.00,\r\n"
 CHART = "Account Code,Description,Account Type\r\n1010,Bank,Asset\r\n"
+BANK = "Txn Date,Details,Amount,Closing Balance\r\n2025-01-02,SALE,100.00,100.00\r\n2025-01-05,FEE,-25.00,75.00\r\n2025-01-05,FEE,-25.00,75.00\r\n2025-01-06,ODD,x,1.00\r\n"
+MORE = "Txn Date,Details,Amount,Closing Balance\r\n2025-01-05,fee,-25.00,75.00\r\n,INTEREST,1.00,\r\n"
 STATEMENT = "Date,Details\r\n2025-01-01,=1+1\r\n"
 
 
 @pytest.fixture
-def base(spark, tmp_path):
+def bank():
+    """More files among the users' uploads."""
+    return ()
+
+
+@pytest.fixture
+def base(spark, tmp_path, bank):
     def table(name, rows, schema):
         spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/data/{name}.parquet")
 
     def files(*contents):
         return [(i, 1, name, dt.datetime(2025, 3, 1, 0, 0, i, 999), "clerk" if i % 2 else "lead", bytearray(text.encode())) for i, name, text in contents]
 
-    table("upload_files", files((1, "gl.csv", GOOD), (2, "-gl, \"copy\".csv", GOOD), (3, "bad.csv", BAD), (4, "empty gl.csv", GL), (5, "chart.csv", CHART), (6, "notes.csv", STATEMENT)), FILES)
+    table("upload_files", files((1, "gl.csv", GOOD), (2, "-gl, \"copy\".csv", GOOD), (3, "bad.csv", BAD), (4, "empty gl.csv", GL), (5, "chart.csv", CHART), (6, "notes.csv", STATEMENT), *bank), FILES)
     delivered = [(*r, dt.date(2025, 2, 28)) for r in files((11, "late.csv", LATER), (12, "tb.csv", BALANCES), (13, "tb off.csv", OFF))]
     table("period_exports", delivered, FILES + ", period_end date")
     table("chart_accounts", [(1, c, n, t) for c, n, t in (("1010", "Bank", "Asset"), ("4000", "Sales", "Revenue"), ("5200", "Rent", "Expense"), ("SUSP-01", "Suspense", None), ("3000", "Capital", "Equity"))],
@@ -55,6 +63,8 @@ def base(spark, tmp_path):
           "decision_id long, source_key string, account_code string, category string, account_name string, decided_by string, confirmed_at timestamp_ntz")
     table("ledger_lines", [(1, 1, "1", "JV-1", dt.date(2025, 1, 2), None, "1010", "Bank", Decimal(100), None, "Sale", "system", dt.datetime(2025, 1, 2))], LEDGER)
     table("opening_balances", [(1, "1010", "Bank", Decimal(1), None)], "entity_id long, account_code string, account_name string, opening_debit decimal(18,2), opening_credit decimal(18,2)")
+    table("bank_lines", [(1, 1, "A", dt.date(2025, 1, 2), None, " sale", None, Decimal(100), Decimal(100), dt.datetime(2025, 1, 3))],
+          "line_id long, entity_id long, bank_account string, date date, reference string, narration string, bank_debit decimal(18,2), bank_credit decimal(18,2), bank_balance decimal(18,2), loaded_at timestamp_ntz")
     spark.conf.set("spark.ledgerlake.output.dir", f"{tmp_path}/out")
     yield f"{tmp_path}/data"
     spark.conf.unset("spark.ledgerlake.output.dir")
@@ -91,6 +101,23 @@ def test_files_of_both_tables_are_appended_once(spark, base, monkeypatch):
     assert streaming_append(spark, base).count() == len(APPENDED)
 
 
+@pytest.mark.parametrize("bank", [((7, "bank.csv", BANK), (8, "again.csv", BANK), (9, "more.csv", MORE))])
+def test_each_bank_movement_is_imported_once(spark, base, monkeypatch):
+    append_rows = StoredTable.append
+    monkeypatch.setattr(StoredTable, "append", lambda table, rows: 1 / 0 if table.path.endswith("files") else append_rows(table, rows))
+    with pytest.raises(ZeroDivisionError):
+        recon.import_bank_statements(spark, base)
+    monkeypatch.undo()
+    for _ in range(2):
+        got = recon.import_bank_statements(spark, base).collect()
+        assert {(r.file_id, r.line_no, r.amount) for r in got} == {(7, 3, -25), (7, 4, -25), (9, 3, 1)}
+    job = uploads.Job(spark, base)
+    assert {r.file_id: r.rows_added for r in recon.imported_lines(job)[1].read().collect()} == {6: 0, 7: 2, 8: 0, 9: 1}
+    items = spark.read.parquet(f"{job.out('recon_imported_items')}/*")
+    last = items.where(F.input_file_name() >= items.agg(F.max(F.regexp_extract(F.input_file_name(), "^.*version=[^/]*", 0))).first()[0])
+    assert {(r.side, r.bucket, r["count"]) for r in last.groupBy("side", "bucket").count().collect()} == {("book", "exact", 1), ("statement", "exact", 1), ("statement", "statement_only", 3)}
+
+
 def test_ledger_jobs_see_appended_lines_when_asked(spark, base):
     append.append_ledger(spark, base)
     tables = uploads.Job(spark, base).t
