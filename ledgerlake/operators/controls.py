@@ -172,30 +172,34 @@ CONTROL_TESTS = ["duplicates", "outliers", "round_numbers", "weekend", "backdate
                  "unusual_combinations"]
 
 
+def line_flags(lag_days: int = 30) -> dict[str, Column]:
+    """Tests that need one ledger line only, by name."""
+    return {
+        "backdated": F.datediff("post_date", "date") > lag_days,
+        "dual_sided": dual_flag(F.col("debit"), F.col("credit")),
+        "manual_journals": manual_flag(F.col("source")),
+        "round_numbers": round_flag(nz("debit") + nz("credit")),
+        "weekend": weekend_name(F.col("date")).isNotNull(),
+    }
+
+
+def flagged_lines(ledger: DataFrame, tests: dict[str, Column]) -> DataFrame:
+    """``entity_id, row_id, test`` for every hit of ``tests``, all found in one scan."""
+    hits = F.array_compact(F.array(*(F.when(hit, F.lit(name)) for name, hit in tests.items())))
+    return ledger.select("entity_id", "row_id", F.explode(hits).alias("test"))
+
+
 def control_findings(ledger: DataFrame, lag_days: int = 30) -> DataFrame:
     """All control hits as one table: (entity_id, test, row_id, voucher_no).
 
     Row-level tests carry the line's row_id; the voucher-level test carries
     its voucher_no.
     """
-    def rows(df: DataFrame, test: str) -> DataFrame:
-        return df.select("entity_id", F.lit(test).alias("test"), F.col("row_id"),
-                         F.lit(None).cast("string").alias("voucher_no"))
-
-    parts = [
-        rows(duplicate_postings(ledger), "duplicates"),
-        rows(statistical_outliers(ledger), "outliers"),
-        rows(round_numbers(ledger), "round_numbers"),
-        rows(weekend_postings(ledger), "weekend"),
-        rows(backdated_postings(ledger, lag_days), "backdated"),
-        rows(manual_journals(ledger), "manual_journals"),
-        unusual_combinations(ledger).select("entity_id", F.lit("unusual_combinations").alias("test"),
-                                            F.lit(None).cast("bigint").alias("row_id"), "voucher_no"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    of_line = flagged_lines(ledger, {name: hit for name, hit in line_flags(lag_days).items() if name in CONTROL_TESTS})
+    for test, found in (("duplicates", duplicate_postings(ledger)), ("outliers", statistical_outliers(ledger))):
+        of_line = of_line.unionByName(found.select("entity_id", "row_id", F.lit(test).alias("test")))
+    vouchers = unusual_combinations(ledger).select("entity_id", F.lit("unusual_combinations").alias("test"), "voucher_no")
+    return of_line.unionByName(vouchers, allowMissingColumns=True).select("entity_id", "test", "row_id", "voucher_no")
 
 
 def control_summary(ledger: DataFrame, findings: DataFrame) -> DataFrame:

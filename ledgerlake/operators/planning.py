@@ -33,7 +33,9 @@ def monthly_series(ledger: DataFrame, classified: DataFrame, first: str = "2024-
     month of the span and the three series, zeros included."""
     months = _months(first, last)
     month = F.trunc("date", "month")
-    lines = ledger.where(F.col("date").isNotNull() & (month >= F.lit(months[0])) & (month <= F.lit(months[-1]))).select(
+    # On the plain date, so that the scan skips files and row groups outside the span.
+    after = (months[-1] + dt.timedelta(days=32)).replace(day=1)
+    lines = ledger.where((F.col("date") >= F.lit(months[0])) & (F.col("date") < F.lit(after))).select(
         "entity_id", code_key("account_code").alias("code"), month.alias("month"),
         (nz("debit") - nz("credit")).alias("net"))
     j = lines.join(classified.select("entity_id", "code", "pl_category", "grouping_label"), ["entity_id", "code"])

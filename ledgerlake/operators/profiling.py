@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, TimestampNTZType, TimestampType
@@ -39,10 +41,8 @@ def profile(df: DataFrame, table_name: str, approx: bool = False, with_duplicate
     """One row per column: rows, nulls, null_pct, distinct values, min, max.
 
     Counts, nulls and ranges come from one aggregation.  Exact distinct
-    counts come from one unpivot of (column, value) pairs grouped twice
-    (partial aggregation removes repeats map-side), instead of one distinct
-    aggregate per column.  Duplicate rows come from one grouping on all
-    columns.
+    counts read one column at a time, in its own type, and repeats go before
+    the shuffle.  Duplicate rows come from one grouping on all columns.
     """
     fields = [f for f in df.schema.fields if f.dataType.typeName() not in ("binary", "array", "map", "struct")]
     aggs = [F.count(F.lit(1)).alias("__rows")]
@@ -70,11 +70,9 @@ def profile(df: DataFrame, table_name: str, approx: bool = False, with_duplicate
     )
     if approx:
         return _exact_if_few(df, out.withColumnRenamed("distinct", "distinct_values_approx"))
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").cast("string").alias("value"))
-        for f in fields])).alias("x")).select("x.column_name", "x.value").where(F.col("value").isNotNull())
-    distinct = (pairs.groupBy("column_name", "value").agg(F.lit(1).alias("one"))
-                .groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_values")))
+    counts = [df.select(F.col(f"`{f.name}`").alias("value")).where("value is not null").distinct().agg(
+        F.count(F.lit(1)).cast("bigint").alias("distinct_values")).withColumn("column_name", F.lit(f.name)) for f in fields]
+    distinct = reduce(DataFrame.unionByName, counts)
     out = out.join(distinct, "column_name", "left").withColumn(
         "distinct_values", F.coalesce("distinct_values", F.lit(0).cast("bigint")))
     out = out.select("table_name", "column_name", "rows", "nulls", "null_pct", "distinct_values", "min_value",

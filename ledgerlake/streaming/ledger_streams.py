@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pickle
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlake.functions.columns import TOTAL, code_key, nz
 from ledgerlake.operators.controls import manual_flag, round_flag
-from ledgerlake.operators.joins import null_safe_join
 from ledgerlake.sources.tables import checkpoint_root, output_root, read_table
 
 DEDUP_IDENTITY = ["entity_id", "txn_no", "voucher_no", "date", "account_code", "debit", "credit", "narration"]
@@ -70,46 +72,42 @@ def running_trial_balance(spark: SparkSession, base: str) -> DataFrame:
         (F.col("total_debit") - F.col("total_credit")).cast(TOTAL).alias("net"))
 
 
-def _dedup_batch(out: str, seen: str):
-    keys = DEDUP_IDENTITY
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        w = Window.partitionBy(*keys).orderBy("loaded_at", "row_id")
-        first = batch.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk")
-        try:
-            prior = spark.read.parquet(seen).where(F.col("batch_id") < batch_id)
-            horizon = batch.agg(F.min("loaded_at").alias("t0"))
-            prior = prior.join(horizon, prior["loaded_at"] >= F.col("t0") - F.expr(
-                f"INTERVAL {DEDUP_HORIZON_DAYS} DAYS"), "left_semi").select(*keys)
-            first = null_safe_join(first, prior, keys, "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        first = first.withColumn("batch_id", F.lit(batch_id)).persist()
-        (first.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(out))
-        (first.select(*keys, "loaded_at", "batch_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(seen))
-        first.unpersist()
+#: Postings are dealt into so many groups, each with one state.  The number must stay the same over restarts.
+DEDUP_GROUPS = 256
+EXACT_TIMES = {f"timestamp{kind}Format": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS" for kind in ("", "NTZ")}
+
+
+def _first_arrivals(horizon_days: int):
+    """Keeps each posting's first arrival; a group's state holds the postings of the last days and when they came."""
+    def run(_, frames, state: GroupState):
+        rows = pd.concat(frames).sort_values(["arrived", "row_id"]).drop_duplicates("posting")
+        seen = pickle.loads(state.get[0]) if state.exists else {}
+        new = rows[~rows["posting"].isin(seen.keys())]
+        seen |= dict(zip(new["posting"], new["arrived"], strict=True))
+        oldest = max(seen.values()) - horizon_days * 86_400_000_000
+        state.update((pickle.dumps({posting: at for posting, at in seen.items() if at >= oldest}),))
+        yield new[["line"]]
 
     return run
 
 
 def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
     """First arrival of every posting identity; later copies within the
-    30-day horizon are dropped.  Each micro-batch keeps its earliest copy
-    per identity and drops identities seen in earlier batches within the
-    horizon (the seen-set older than that is not consulted, which bounds it).
-    Batches rewrite their own partition, so a replayed batch is idempotent."""
-    lines = stream_of(spark, base, "ledger_lines").select(
-        "row_id", "entity_id", "txn_no", "voucher_no", "date", "account_code", "debit", "credit", "narration",
-        "loaded_at")
-    root = output_root(spark, base)
-    out, seen = f"{root}/stream_dedup", f"{root}/stream_dedup_seen"
-    _run(lines.writeStream.foreachBatch(_dedup_batch(out, seen)), spark, base, "stream_dedup")
-    return spark.read.parquet(out).select("row_id", "entity_id", "txn_no", "voucher_no", "date", "account_code",
-                                          "debit", "credit", "narration", "loaded_at")
+    30-day horizon are dropped.
+
+    Spark's state store remembers the postings of that time, by hash, and the
+    checkpoint restores them after a stop.
+    """
+    columns = ["row_id", *DEDUP_IDENTITY, "loaded_at"]
+    lines = stream_of(spark, base, "ledger_lines").select(*columns)
+    posting = F.unhex(F.md5(F.to_json(F.struct(*DEDUP_IDENTITY))))  # fields without a value are left out
+    keyed = lines.select(F.pmod(F.xxhash64(*DEDUP_IDENTITY), F.lit(DEDUP_GROUPS)).alias("part"), "row_id", posting.alias("posting"),
+                         F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("arrived"), F.to_json(F.struct(*columns), EXACT_TIMES).alias("line"))
+    kept = keyed.groupBy("part").applyInPandasWithState(_first_arrivals(DEDUP_HORIZON_DAYS), "line string", "seen binary", "append", GroupStateTimeout.NoTimeout)
+    path = f"{output_root(spark, base)}/stream_dedup"
+    _run(kept.select(F.from_json("line", lines.schema, EXACT_TIMES).alias("line")).select("line.*").writeStream.format("parquet").option("path", path).outputMode("append"),
+         spark, base, "stream_dedup")
+    return spark.read.schema(lines.schema).parquet(path)
 
 
 def bank_candidates(spark: SparkSession, base: str, tolerance_days: int = 5,

@@ -56,3 +56,18 @@ def test_a_date_far_ahead_drops_no_later_pair(spark, tmp_path):
 
     arrive(1, dt.date(2099, 1, 1), dt.datetime(2025, 1, 1))
     assert arrive(2, dt.date(2025, 1, 2), dt.datetime(2025, 1, 3)) == {1, 2}
+
+
+def test_copies_are_dropped_across_batches_and_restarts(spark, tmp_path):
+    # Made up for the test: a posting sent three times, and one that differs in an empty field only.
+    schema = "row_id long, entity_id long, txn_no string, voucher_no string, date date, account_code string, debit decimal(18,2), credit decimal(18,2), narration string, loaded_at timestamp_ntz"
+
+    def arrive(*rows):
+        rows = [(i, 1, "T", voucher, dt.date(2025, 1, 1), "1010", Decimal("1.50"), None, 'say "hi"\n é', loaded) for i, voucher, loaded in rows]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{tmp_path}/ledger_lines.parquet")
+        return sorted(deduplicated_lines(spark, str(tmp_path)).collect())
+
+    first = arrive((2, "V", dt.datetime(2025, 1, 3)), (1, "V", dt.datetime(2025, 1, 2, 0, 0, 0, 7)), (3, None, dt.datetime(2025, 1, 3)))
+    assert [r.row_id for r in first] == [1, 3]
+    assert first[0] == spark.read.parquet(f"{tmp_path}/ledger_lines.parquet").where("row_id = 1").first()
+    assert [r.row_id for r in arrive((4, "V", dt.datetime(2025, 1, 30)), (5, "W", dt.datetime(2025, 1, 30)))] == [1, 3, 5]
