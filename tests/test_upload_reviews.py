@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 from decimal import Decimal
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,8 +114,7 @@ def test_each_bank_movement_is_imported_once(spark, base, monkeypatch):
         assert {(r.file_id, r.line_no, r.amount) for r in got} == {(7, 3, -25), (7, 4, -25), (9, 3, 1)}
     job = uploads.Job(spark, base)
     assert {r.file_id: r.rows_added for r in recon.imported_lines(job)[1].read().collect()} == {6: 0, 7: 2, 8: 0, 9: 1}
-    items = spark.read.parquet(f"{job.out('recon_imported_items')}/*")
-    last = items.where(F.input_file_name() >= items.agg(F.max(F.regexp_extract(F.input_file_name(), "^.*version=[^/]*", 0))).first()[0])
+    last = spark.read.parquet(max(glob(f"{job.out('recon_imported_items')}/version=*")))
     assert {(r.side, r.bucket, r["count"]) for r in last.groupBy("side", "bucket").count().collect()} == {("book", "exact", 1), ("statement", "exact", 1), ("statement", "statement_only", 3)}
 
 
@@ -210,3 +210,22 @@ def test_a_stopped_change_leaves_the_mapping_table_as_it_was(spark, base, monkey
         table.replace(table.read().limit(0))
     monkeypatch.undo()
     assert table.read().collect() == before == mapping.mapping_upsert(spark, base).collect()
+
+
+def test_reports_on_files_equal_those_worked_out_by_hand(spark, base):
+    issues = ["unbalanced_journals", "unbalanced_totals", "val_dates::invalid_dates", "val_dates::missing_dates", "val_dual_zero::dual_sided_entry",
+              "val_dual_zero::zero_value_entry", "val_duplicates", "val_missing::account_code", "val_non_numeric::debit", "val_unknown_codes"]
+    late = ["val_dates::missing_dates"]
+    report = {r.file_id: tuple(r)[1:] for r in uploads.validation_report(spark, base).collect()}
+    assert report == {1: ("WARNING", 0, 1, late), 2: ("WARNING", 0, 1, late), 3: ("ERROR", 6, 4, issues), 4: ("PASS", 0, 0, [])}
+    gate = {r.file_id: tuple(r)[1:] for r in uploads.process_gate(spark, base).collect()}
+    assert gate == {1: (0, 0, False, None), 2: (0, 0, False, None), 3: (6, 1, True, "errors_and_unmapped"), 4: (0, 0, False, None)}
+    missing = {r.file_id: r.missing for r in uploads.missing_fields(spark, base).collect()}
+    assert missing == {1: [], 2: [], 3: [], 4: [], 5: ["account_name"], 6: ["bank_balance"]}
+    quality = {r.file_id: tuple(r)[1:] for r in uploads.file_quality(spark, base).where("file_id in (1, 5)").collect()}
+    assert quality == {1: (6, 0.1875, 1.0, "partial"), 5: (1, 0.0, 1.0, "clean")}
+    summary = {r.uploaded_by: tuple(r)[1:7] for r in uploads.audit_summary(spark, base).collect()}
+    assert summary == {"clerk": (3, 2, 1, 0, 3, 0), "lead": (3, 3, 0, 0, 3, 1)}
+    balances = val.tb_upload_check(uploads.UploadInputs(spark, base, uploads.all_uploads).landed_of("trial_balance", uploads.TB_FIELDS)).collect()
+    assert {(r.file_id, r.rows, r.opening_diff, r.period_diff, r.closing_diff, r.accounts_off, r.balanced) for r in balances} == {
+        (12, 3, 0, 0, 0, 0, True), (13, 1, 0, 0, 70, 1, False)}
