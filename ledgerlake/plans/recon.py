@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from ledgerlake.operators.classify import classify_accounts
 from ledgerlake.operators.trial_balance import trial_balance
 from ledgerlake.functions.columns import MONEY, TOTAL, nz
 from ledgerlake.operators.joins import null_safe_join
+from ledgerlake.operators.numbering import numbered
 from ledgerlake.plans.common import Job, write_version
 from ledgerlake.plans.uploads import UploadInputs, bank_rows
 from ledgerlake.sources.stored_table import StoredTable
@@ -127,8 +130,10 @@ def extended_bank_lines(job: Job) -> DataFrame:
     lines = job.t.bank_lines
     accounts = lines.groupBy("entity_id").agg(F.min("bank_account").alias("bank_account"), (F.min("bank_account") == F.max("bank_account")).alias("only"))
     known = F.coalesce("only", F.lit(False))
-    added = imported_lines(job)[0].read().join(accounts, "entity_id", "left").select(
-        (F.lit(IMPORTED_LINES) + F.col("file_id") * F.lit(1 << 31) + F.col("line_no")).alias("line_id"), "entity_id",
+    # Counted instead of made from the file's key, which may take all 64 bits.
+    imported = numbered(imported_lines(job)[0].read(), [F.col("file_id"), F.col("line_no")], "number", job.out(f"imported_bank_lines/numbered/{uuid.uuid4().hex}"))
+    added = imported.join(accounts, "entity_id", "left").select(
+        (F.lit(IMPORTED_LINES) + F.col("number")).alias("line_id"), "entity_id",
         F.when(known, F.col("bank_account")).alias("bank_account"), "date", F.lit(None).cast("string").alias("reference"), "narration",
         F.greatest(-F.col("amount"), F.lit(0)).cast(MONEY).alias("bank_debit"), F.greatest("amount", F.lit(0)).cast(MONEY).alias("bank_credit"),
         F.when(known, F.col("balance")).cast(MONEY).alias("bank_balance"))

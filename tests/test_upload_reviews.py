@@ -118,6 +118,18 @@ def test_each_bank_movement_is_imported_once(spark, base, monkeypatch):
     assert {(r.side, r.bucket, r["count"]) for r in last.groupBy("side", "bucket").count().collect()} == {("book", "exact", 1), ("statement", "exact", 1), ("statement", "statement_only", 3)}
 
 
+@pytest.mark.parametrize("bank", [((7, "bank.csv", BANK),)])
+def test_statements_are_imported_whatever_the_keys_of_their_files(spark, base):
+    files, far = spark.read.parquet(f"{base}/upload_files.parquet"), (1 << 63) - 10
+    files.withColumn("file_id", F.col("file_id") + far - 7).write.parquet(f"{base}-far/upload_files.parquet")
+    for name in ("bank_lines", "ledger_lines", "chart_accounts", "opening_balances"):
+        spark.read.parquet(f"{base}/{name}.parquet").write.parquet(f"{base}-far/{name}.parquet")
+    assert {(r.file_id, r.line_no) for r in recon.import_bank_statements(spark, f"{base}-far").collect()} == {(far, 3), (far, 4)}
+    items = spark.read.parquet(max(glob(f"{uploads.Job(spark, f'{base}-far').out('recon_imported_items')}/version=*")))
+    entries = [r.entry_id for r in items.where("side = 'statement'").orderBy("entry_id").collect()]
+    assert entries[0] == 1 and len(set(entries)) == 3
+
+
 def test_ledger_jobs_see_appended_lines_when_asked(spark, base):
     append.append_ledger(spark, base)
     tables = uploads.Job(spark, base).t
