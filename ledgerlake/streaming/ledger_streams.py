@@ -131,17 +131,21 @@ def bank_candidates(spark: SparkSession, base: str, tolerance_days: int = 5,
         return rows.where(F.col(f"{mark}_date").isNotNull() & (F.col(f"{mark}_amount") != 0)).withWatermark(f"{mark}_at", f"{late_days} days")
 
     posted = stream_of(spark, base, "ledger_lines").withColumn("code", code_key("account_code")).join(banks, ["entity_id", "code"], "left_semi")
-    book = side(posted, "row_id", nz("debit") - nz("credit"), "b")
-    stmt = side(stream_of(spark, base, "bank_lines"), "line_id", nz("bank_credit") - nz("bank_debit"), "s")
+    # Both sides also meet by spans of days, or an amount that recurs all year would be compared with itself all year.
+    span = 4 * tolerance_days + 1
+    days = lambda date: F.floor(F.unix_date(date) / span)
+    book = side(posted, "row_id", nz("debit") - nz("credit"), "b").withColumn(
+        "b_span", F.explode(F.sequence(days(F.date_sub("b_date", tolerance_days)), days(F.date_add("b_date", tolerance_days)))))
+    stmt = side(stream_of(spark, base, "bank_lines"), "line_id", nz("bank_credit") - nz("bank_debit"), "s").withColumn("s_span", days(F.col("s_date")))
     reach = F.expr(f"INTERVAL {2 * late_days + tolerance_days} DAYS")
     gap = F.datediff("s_date", "b_date")
-    cond = ((F.col("b_entity") == F.col("s_entity")) & (F.col("b_amount") == F.col("s_amount")) & (F.abs(gap) <= tolerance_days)
+    cond = ((F.col("b_entity") == F.col("s_entity")) & (F.col("b_amount") == F.col("s_amount")) & (F.col("b_span") == F.col("s_span")) & (F.abs(gap) <= tolerance_days)
             & (F.col("s_at") >= F.col("b_at") - reach) & (F.col("s_at") <= F.col("b_at") + reach))
     pairs = book.join(stmt, cond, "inner").select(
         "row_id", "line_id", F.col("b_entity").alias("entity_id"), F.col("b_amount").alias("amount"), gap.cast("int").alias("gap_days"))
-    path = f"{output_root(spark, base)}/stream_bank_candidates"
-    _run(pairs.writeStream.format("parquet").option("path", path).outputMode("append"), spark, base,
-         "stream_bank_candidates")
+    # State that was kept without the spans cannot be taken up again, so table and checkpoint are named after them.
+    path = f"{output_root(spark, base)}/bank_candidates_by_span"
+    _run(pairs.writeStream.format("parquet").option("path", path).outputMode("append"), spark, base, "bank_candidates_by_span")
     return spark.read.parquet(path).select("row_id", "line_id", "entity_id", "amount", "gap_days")
 
 

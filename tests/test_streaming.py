@@ -45,6 +45,15 @@ def test_bank_candidates_are_complete_but_for_late_entries(spark, data_dir):
     assert want <= got <= want | late and len(want) > 50
 
 
+def test_an_amount_of_every_day_meets_its_neighbours_only(spark, tmp_path):
+    spark.createDataFrame([(1, "1010", "Bank", "Asset")], "entity_id long, account_code string, account_name string, account_type string").write.parquet(f"{tmp_path}/chart_accounts.parquet")
+    days = spark.range(200).selectExpr("id", "1L as entity_id", "date_add(date'1969-10-01', cast(id as int)) as date", "cast(9 as decimal(18,2)) as amount", "timestamp_ntz'2025-01-01 00:00:00' as loaded_at")
+    days.selectExpr("id as row_id", "entity_id", "date", "'1010' as account_code", "amount as debit", "cast(null as decimal(18,2)) as credit", "loaded_at").write.parquet(f"{tmp_path}/ledger_lines.parquet")
+    days.selectExpr("id as line_id", "entity_id", "date", "amount as bank_credit", "cast(null as decimal(18,2)) as bank_debit", "loaded_at").write.parquet(f"{tmp_path}/bank_lines.parquet")
+    got = sorted((r.row_id, r.line_id) for r in bank_candidates(spark, str(tmp_path)).collect())
+    assert got == [(b, s) for b in range(200) for s in range(200) if abs(b - s) <= 5]
+
+
 def test_a_date_far_ahead_drops_no_later_pair(spark, tmp_path):
     # Made up for the test: a bank line dated 2099 arrives before a pair that belongs together.
     spark.createDataFrame([(1, "1010", "Bank", "Asset")], "entity_id long, account_code string, account_name string, account_type string").write.parquet(f"{tmp_path}/chart_accounts.parquet")
