@@ -154,15 +154,17 @@ def kpi_summary(spark: SparkSession, base: str) -> DataFrame:
     t = inp.job.t
     d = ins.wide_figures(inp.fig, t.opening_balances.select("entity_id").distinct().withColumn("has_opening", F.lit(True)))
     ledger = t.ledger_lines
-    years = ledger.select("row_id", F.year("date").alias("fiscal_year"))
+    year = F.year("date").alias("fiscal_year")
 
-    def per_year(df: DataFrame, name: str) -> DataFrame:
-        return (df.select("row_id", "entity_id").join(years, "row_id")
-                .groupBy("entity_id", "fiscal_year").agg(F.count(F.lit(1)).alias(name)))
+    def per_year(df: DataFrame, *names: str) -> DataFrame:
+        return df.groupBy("entity_id", "fiscal_year").agg(*[F.count(F.when(F.col("test") == name, 1)).alias(name) for name in names])
 
-    flagged = isolation_forest_scores(c.account_zscores(ledger)).where("flagged")
-    counts = [per_year(c.statistical_outliers(ledger), "outliers"), per_year(c.round_numbers(ledger), "round_numbers"),
-              per_year(c.weekend_postings(ledger), "weekend"), per_year(flagged, "anomalies")]
+    scores = isolation_forest_scores(c.account_zscores(ledger), keep=lambda scores: write_version(scores, inp.job.out("kpi_summary/anomaly_scores")))
+    hits = lambda df, name: df.select("row_id", "entity_id", F.lit(name).alias("test"))
+    undated = hits(c.statistical_outliers(ledger), "outliers").unionByName(hits(scores.where("flagged"), "anomalies"))
+    dated = lambda df, name: df.select("entity_id", year, F.lit(name).alias("test"))
+    counts = [per_year(undated.join(ledger.select("row_id", year), "row_id"), "outliers", "anomalies"),
+              per_year(dated(c.round_numbers(ledger), "round_numbers").unionByName(dated(c.weekend_postings(ledger), "weekend")), "round_numbers", "weekend")]
     out = d
     for cnt in counts:
         out = out.join(cnt, ["entity_id", "fiscal_year"], "left")
