@@ -3,11 +3,13 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.anomaly import isolation_forest_scores
 from ledgerlake.operators.planning import scenarios
 from ledgerlake.plans import mapping, statements, uploads
+from ledgerlake.plans.common import write_small_groups
 
 
 def test_upload_jobs_run_side_by_side(spark, data_dir):
@@ -52,3 +54,11 @@ def test_codes_are_normalised(spark, tmp_path, raw, code, numeric):
     for name in ("ledger_lines", "chart_accounts", "opening_balances", "budget_lines"):
         spark.createDataFrame([(raw,), (None,)], "account_code string").write.parquet(f"{tmp_path}/{name}.parquet")
     assert [tuple(r) for r in mapping.normalise_codes(spark, str(tmp_path)).collect()] == [(raw, code, numeric)]
+
+
+def test_small_tables_are_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id % 20 as entity_id", "id")
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("entity_id").orderBy("id")))
+    assert write_small_groups(ranked, f"{tmp_path}/table", ["entity_id"]).count() == 40
+    files = [f.name for f in tmp_path.glob("table/*/*/*.parquet")]
+    assert len(files) == 20 and len({name[:10] for name in files}) > 4
