@@ -14,7 +14,7 @@ from ledgerlake.functions.columns import is_formula_text, sanitize_text
 from ledgerlake.operators import statements as st
 from ledgerlake.operators.profiling import profile, value_counts as _value_counts
 from ledgerlake.plans import controls, planning, recon, statements
-from ledgerlake.plans.common import Job, write_version
+from ledgerlake.plans.common import Job, dealt_out, write_version
 
 PROFILED = ["ledger_lines", "chart_accounts", "opening_balances", "bank_lines"]
 DATASET_TABLES = ["ledger_lines", "chart_accounts", "opening_balances", "bank_lines", "budget_lines", "open_items",
@@ -105,7 +105,7 @@ def export_reports(spark: SparkSession, base: str) -> DataFrame:
 
     def write(name: str, df: DataFrame) -> DataFrame:
         keys = [k for k in ("entity_id", "fiscal_year") if k in df.columns]
-        sanitized(df).repartition(*keys).write.option("header", True).option("escape", '"').partitionBy(*keys).csv(f"{run}/{name}")
+        dealt_out(sanitized(df), keys).write.option("header", True).option("escape", '"').partitionBy(*keys).csv(f"{run}/{name}")
         columns = ", ".join([f"`{c}` string" for c in df.columns if c not in keys] + [f"{k} bigint" for k in keys])
         # Quoted cells may hold line breaks.
         rows = spark.read.schema(columns).option("header", True).option("multiLine", True).option("escape", '"').csv(f"{run}/{name}")
