@@ -14,7 +14,7 @@ from ledgerlake.operators.trial_balance import trial_balance
 from ledgerlake.functions.columns import MONEY, TOTAL, nz
 from ledgerlake.operators.joins import null_safe_join
 from ledgerlake.operators.numbering import numbered
-from ledgerlake.plans.common import Job, write_version
+from ledgerlake.plans.common import Job, write_small_groups, write_version
 from ledgerlake.plans.uploads import UploadInputs, bank_rows
 from ledgerlake.sources.stored_table import StoredTable
 from ledgerlake.sources.tables import checkpoint_root
@@ -102,7 +102,7 @@ def write_reconciliation(r: ReconInputs, name: str) -> DataFrame:
     summary = rc.reconciliation_statement(r.books, r.stmts, r.bank_lines, r.t.opening_balances, r.banks, exact,
                                           timing, res)
     written = write_version(items, r.job.out(f"{name}_items"), ["entity_id"])
-    write_version(summary, r.job.out(f"{name}_summary"), ["entity_id"])
+    write_small_groups(summary, r.job.out(f"{name}_summary"), ["entity_id"])
     r.books.unpersist()
     r.stmts.unpersist()
     return written.select(
