@@ -4,8 +4,9 @@ import datetime as dt
 from collections import defaultdict
 from decimal import Decimal
 
-from ledgerlake.operators.audit_checks import table_flags, tie_out
+from ledgerlake.operators.audit_checks import review_list, table_flags, tie_out
 from ledgerlake.operators.classify import classify_accounts
+from ledgerlake.operators.controls import account_zscores
 from ledgerlake.operators.period_close import account_names, closing_journals
 from ledgerlake.plans import audit, controls, statements
 
@@ -107,3 +108,27 @@ def test_review_list_names_every_control_that_hits_a_line(spark, data_dir):
                 want[r.row_id].add(name)
     assert {r.row_id: r.tests for r in got if r.tests} == {k: sorted(v) for k, v in want.items()}
     assert all(r.tests or r.anomaly for r in got) and len({r.row_id for r in got}) == len(got)
+
+
+def test_review_list_of_null_keys_and_unflagged_outliers(spark):
+    # Made up for the test: null dates, narrations and vouchers equal each other, and an outlier that the model does not flag.
+    row = lambda i, entity, voucher, day, code, debit, credit, text: (i, entity, voucher, day, day, code, debit and Decimal(debit), credit and Decimal(credit), text, "system")
+    monday = DAY(2024, 1, 1)
+    rows = [row(1, 1, None, None, "10", 5, None, None), row(2, 1, None, None, "10.0", None, 5, None), row(3, 2, None, None, "10", 5, None, None),
+            row(4, 1, "a", monday, "5000", 7, None, "x"), row(5, 1, "a", monday, "3000", None, 7, "x"), row(6, 1, "b", monday, "10", 3, None, ""),
+            row(7, 1, "b", monday, "10", None, 3, None)]
+    rows += [row(100 + i, 3, "c", monday, "20", 900 if i == 19 else 1, 900 if i == 19 else 1, str(i)) for i in range(20)]
+    ledger = spark.createDataFrame(rows, "row_id long, entity_id long, voucher_no string, date date, post_date date, account_code string, debit decimal(18,2), "
+                                         "credit decimal(18,2), narration string, source string").selectExpr("*", "string(row_id) as txn_no", "current_timestamp() as loaded_at")
+    scores = account_zscores(ledger).where("z <> 0").selectExpr("row_id", "z", "row_id = 6 as flagged")
+    found = review_list(ledger, scores)
+    got = {r.row_id: (r.tests, r.anomaly) for r in found.collect() if r.entity_id < 3 or "outliers" in r.tests}
+    assert got == {1: (["duplicates"], False), 2: (["duplicates"], False), 3: (["unbalanced"], False),
+                   4: (["unusual_combinations"], False), 5: (["unusual_combinations"], False), 6: ([], True), 119: (["dual_sided", "outliers"], False)}
+
+
+def test_review_list_sends_no_narration_between_tasks(spark, data_dir, capsys):
+    ledger = spark.read.parquet(f"{data_dir}/ledger_lines.parquet")
+    review_list(ledger, account_zscores(ledger).selectExpr("row_id", "z", "z > 3 as flagged")).explain()
+    sent = [x for x in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in x]
+    assert sent and not any("narration" in x for x in sent)
